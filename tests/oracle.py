@@ -97,7 +97,7 @@ def _k(v):
     if isinstance(v, bool):
         return (1, int(v))
     if isinstance(v, (int, float)):
-        return (1, round(float(v), 6))
+        return (1, round(float(v), 9))
     if isinstance(v, tuple):
         return (2, str(tuple(_k(x) for x in v)))
     if isinstance(v, dt.date):
