@@ -1,0 +1,45 @@
+"""Stateful processors for running counters on a stream.
+
+A processor keeps one row of long totals per key. Each micro-batch brings a
+key's new events (possibly in several chunks and in any order); they are
+sorted by their arrival number, summed cumulatively on top of the stored
+totals, and the new totals are stored. State is never expired: a session or
+IP can come back at any time, and its counters must carry on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import LongType, StructField, StructType
+
+CONTRIBUTION_PREFIX = "add_"
+
+
+class RunningSums(StatefulProcessor):
+    """Running sums of ``CONTRIBUTION_PREFIX + name`` columns, one output row per input row."""
+
+    def __init__(self, names: Sequence[str], order_col: str = "seq") -> None:
+        self.names = tuple(names)
+        self.order_col = order_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType([StructField(n, LongType(), False) for n in self.names])
+        self.totals = handle.getValueState("totals", schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        chunks = [c for c in rows if len(c)]
+        if not chunks:
+            return
+        pdf = pd.concat(chunks, ignore_index=True).sort_values(self.order_col, kind="stable")
+        base = self.totals.get() if self.totals.exists() else tuple(0 for _ in self.names)
+        added = [CONTRIBUTION_PREFIX + n for n in self.names]
+        for i, n in enumerate(self.names):
+            pdf[n] = pdf[added[i]].astype("int64").cumsum() + int(base[i])
+        self.totals.update(tuple(int(pdf[n].iloc[-1]) for n in self.names))
+        yield pdf.drop(columns=added).reset_index(drop=True)
+
+    def close(self) -> None:
+        pass
