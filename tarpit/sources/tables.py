@@ -27,3 +27,15 @@ def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, table_path(data_dir, "honeypot_events"))
+
+
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a table: its folder, or a glob
+    that matches exactly the single file when the table is one Parquet file."""
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
