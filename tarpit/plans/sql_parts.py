@@ -1,7 +1,8 @@
-"""Fragments of DuckDB SQL shared by the reference queries of the jobs.
+"""Fragments of DuckDB SQL shared by the check queries of the jobs.
 
-The reference queries restate what a job returns in plain SQL over the same
-tables, so tests can compare the Spark plan with an independent engine.
+Each job has, where it can be stated in SQL, a query that restates what the
+job returns in plain SQL over the same tables, so tests can compare the Spark
+plan with an independent engine.
 """
 
 from __future__ import annotations
