@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarpit.functions import key_or_empty, non_empty
-from tarpit.schema import COMMAND_INPUT, FILE_DOWNLOAD, LOGIN_FAILED, LOGIN_SUCCESS
+from tarpit.schema import COMMAND_INPUT, FILE_DOWNLOAD, IP_COUNTERS, LOGIN_FAILED, LOGIN_SUCCESS
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 MAX_BUCKETS = 1 << 16
@@ -67,23 +67,33 @@ def seq_bucket_rows(df: DataFrame, order_col: str = "seq", bucket_rows: int = DE
     return max(bucket_rows, math.ceil(span / MAX_BUCKETS))
 
 
+def _bucket(order_col: str, bucket_rows: int) -> Column:
+    return F.floor(F.col(order_col) / F.lit(bucket_rows))
+
+
 def running_counts(
     df: DataFrame,
     key: Column,
     counters: Mapping[str, Column],
     order_col: str = "seq",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Adds, per row, the sum of each counter over earlier rows of the same key and itself.
 
     ``order_col`` must be unique. The result keeps every input column.
+
+    A window on (key, bucket) gives the running sums inside each bucket. The
+    totals per (key, bucket) - computed here by a hash aggregate of the input,
+    or passed in as ``bucket_totals`` (columns ``__key``, ``__b`` and one per
+    counter) - are offset over the key's earlier buckets and joined back.
     """
     names = list(counters)
-    x = df.withColumn("__key", key).withColumn("__b", F.floor(F.col(order_col) / F.lit(bucket_rows)))
-    contributions = x.select("__key", "__b", *[counters[n].alias(n) for n in names])
-    per_bucket = contributions.groupBy("__key", "__b").agg(*[F.sum(n).alias(n) for n in names])
+    x = df.withColumn("__key", key).withColumn("__b", _bucket(order_col, bucket_rows))
+    if bucket_totals is None:
+        bucket_totals = x.groupBy("__key", "__b").agg(*[F.sum(counters[n]).alias(n) for n in names])
     earlier = Window.partitionBy("__key").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
+    carried = bucket_totals.select(
         "__key", "__b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"__c_{n}") for n in names]
     )
     inside = Window.partitionBy("__key", "__b").orderBy(order_col).rowsBetween(
@@ -96,6 +106,28 @@ def running_counts(
     )
 
 
+def ip_bucket_totals(events: DataFrame, bucket_rows: int) -> DataFrame:
+    """IP counter totals per (IP key, bucket), straight from the raw events.
+
+    Sessions started from an IP are counted from one row per session key: its
+    first event's arrival number and IP (a map-side combinable aggregate), so
+    these totals never wait for the session counters.
+    """
+    c = ip_counters(F.lit(0))
+    plain = [n for n in IP_COUNTERS if n != "ip_total_sessions"]
+    per_event = events.select(
+        key_or_empty("src_ip").alias("__key"), _bucket("seq", bucket_rows).alias("__b"), *[c[n].alias(n) for n in plain]
+    ).groupBy("__key", "__b").agg(*[F.sum(n).alias(n) for n in plain], F.lit(0).cast("long").alias("ip_total_sessions"))
+    firsts = events.groupBy(key_or_empty("session").alias("__s")).agg(
+        F.min("seq").alias("__seq0"), F.min_by(key_or_empty("src_ip"), F.col("seq")).alias("__ip0")
+    )
+    started = firsts.groupBy(F.col("__ip0").alias("__key"), _bucket("__seq0", bucket_rows).alias("__b")).agg(
+        *[F.lit(0).cast("long").alias(n) for n in plain], F.count(F.lit(1)).alias("ip_total_sessions")
+    )
+    both = per_event.unionByName(started)
+    return both.groupBy("__key", "__b").agg(*[F.sum(n).alias(n) for n in IP_COUNTERS])
+
+
 def running_session_features(
     events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS
 ) -> DataFrame:
@@ -111,7 +143,10 @@ def running_features(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS)
     """
     with_session = running_session_features(events, bucket_rows)
     first = F.col("session_event_count") == F.lit(1)
-    return running_counts(with_session, key_or_empty("src_ip"), ip_counters(first), bucket_rows=bucket_rows)
+    totals = ip_bucket_totals(events, bucket_rows)
+    return running_counts(
+        with_session, key_or_empty("src_ip"), ip_counters(first), bucket_rows=bucket_rows, bucket_totals=totals
+    )
 
 
 def session_totals(events: DataFrame) -> DataFrame:
