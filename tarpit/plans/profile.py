@@ -370,3 +370,59 @@ def source_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SOURCE_COUNT_SQL = "SELECT count(*) AS events, min(seq) AS first_seq, max(seq) AS last_seq FROM honeypot_events"
 
+
+
+# ---------------------------------------------------------------- attacker behaviour
+
+
+def credential_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most tried (username, password) pairs among login events, as exact text."""
+    logins = P.login_events(events(spark, data_dir)).where(
+        F.col("username").isNotNull() & F.col("password").isNotNull()
+    )
+    counts = logins.groupBy("username", "password").agg(F.count(F.lit(1)).alias("attempts"))
+    ranked = top_n(counts, [F.desc("attempts"), F.asc("username"), F.asc("password")], n)
+    return ranked.select("rank", "username", "password", "attempts")
+
+
+CREDENTIAL_PAIRS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY attempts DESC, username, password) AS INTEGER) AS rank,
+  username, password, attempts
+FROM (SELECT username, password, count(*) AS attempts FROM honeypot_events
+      WHERE lower(eventid) LIKE '%login%' AND username IS NOT NULL AND password IS NOT NULL
+      GROUP BY username, password)
+ORDER BY rank LIMIT 10
+"""
+
+
+def top_commands(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent shell commands of command events, as exact text."""
+    cmds = events(spark, data_dir).where(F.col("eventid") == "cowrie.command.input")
+    return P.top_values(cmds, "input", "input", n)
+
+
+TOP_COMMANDS_SQL = _top_sql("input", "input", where="eventid = 'cowrie.command.input'")
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-empty session: events, source IPs, first and last event time, span and attacks."""
+    df = events(spark, data_dir).where(F.col("session") != "")
+    per = df.groupBy("session").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.when(F.col("src_ip") != "", F.col("src_ip"))).alias("src_ips"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.sum(attack_label()).cast("bigint").alias("attack_events"),
+    )
+    span = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / F.lit(1_000_000.0)
+    return per.select("session", "events", "src_ips", "first_seen", "last_seen", span.alias("span_seconds"),
+                      "attack_events")
+
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session, count(*) AS events, count(DISTINCT CASE WHEN src_ip <> '' THEN src_ip END) AS src_ips,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+  (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000.0 AS span_seconds,
+  CAST(sum({S.label()}) AS BIGINT) AS attack_events
+FROM honeypot_events WHERE session <> '' GROUP BY session
+"""

@@ -26,6 +26,9 @@ CASES = [
     (Q.sample_events, Q.SAMPLE_EVENTS_SQL),
     (Q.source_count, Q.SOURCE_COUNT_SQL),
     (Q.profile_events, Q.PROFILE_EVENTS_SQL),
+    (Q.credential_pairs, Q.CREDENTIAL_PAIRS_SQL),
+    (Q.top_commands, Q.TOP_COMMANDS_SQL),
+    (Q.session_summary, Q.SESSION_SUMMARY_SQL),
 ]
 
 
@@ -41,3 +44,9 @@ def test_column_profile(spark, sf_small):
     assert types["seq"] == "bigint" and types["timestamp"] == "timestamp" and types["src_port"] == "string"
     seq = next(r for r in rows if r["column_name"] == "seq")
     assert seq["non_null"] == seq["rows"] > 0
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_rows_match_sql(spark, data_root, query, sql):
+    path = f"{data_root}/odd"
+    assert_same(query(spark, path), duck(path), sql)
