@@ -418,12 +418,12 @@ WHERE ground_truth IS NOT NULL AND {c} IS NOT NULL
 LATENCY_HISTOGRAM_SQL = f"""
 WITH v AS ({_hist_sql('knn', 'latency_knn_ms')} UNION ALL {_hist_sql('lr', 'latency_lr_ms')}),
 b AS (SELECT series, min(v) AS lo, max(v) AS hi FROM v GROUP BY series),
-g AS (SELECT b.series, CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 40.0 AS lower,
-        CASE WHEN i = 40 THEN hi ELSE lo + i * (hi - lo) / 40.0 END AS upper
+g AS (SELECT b.series, CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 40.0) AS lower,
+        CASE WHEN i = 40 THEN hi ELSE lo + i * ((hi - lo) / 40.0) END AS upper
       FROM b, range(1, 41) r(i)),
 a AS (SELECT v.series, g.bin FROM v JOIN b USING (series) JOIN g ON g.series = v.series
       AND ((b.hi = b.lo AND g.bin = 1)
-        OR (b.hi > b.lo AND v.v >= g.lower AND (v.v < b.lo + g.bin * (b.hi - b.lo) / 40.0 OR g.bin = 40))))
+        OR (b.hi > b.lo AND v.v >= g.lower AND (v.v < b.lo + g.bin * ((b.hi - b.lo) / 40.0) OR g.bin = 40))))
 SELECT g.series, g.bin, g.lower, g.upper, (SELECT count(*) FROM a WHERE a.series = g.series AND a.bin = g.bin) AS count
 FROM g
 """

@@ -37,8 +37,8 @@ def test_matches_sql(spark, sf_medium, query, sql):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_odd_rows(spark, data_root, folder):
     path = f"{data_root}/{folder}"
-    assert_same(Q.binary_metrics(spark, path), duck(path), Q.BINARY_METRICS_SQL)
-    assert_same(Q.agreement_matrix(spark, path), duck(path), Q.AGREEMENT_MATRIX_SQL)
+    for query, sql in CASES:
+        assert_same(query(spark, path), duck(path), sql)
 
 
 def test_approx_percentiles_rank_error(spark, sf_medium):
