@@ -3,9 +3,12 @@
 from tarpit.functions.columns import (
     attack_label,
     class_name,
+    format_metric,
     is_anomaly,
+    json_record,
     key_or_empty,
     non_empty,
+    pair_label,
     parse_number,
     parse_port,
     present_flag,
@@ -20,11 +23,14 @@ from tarpit.functions.rounding import ratio_half_even, ratio_half_up, safe_ratio
 __all__ = [
     "attack_label",
     "class_name",
+    "format_metric",
     "grade_latency",
     "grade_metric",
     "is_anomaly",
+    "json_record",
     "key_or_empty",
     "non_empty",
+    "pair_label",
     "parse_number",
     "parse_port",
     "present_flag",

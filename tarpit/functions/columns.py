@@ -87,3 +87,18 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """Month (1-12) in UTC."""
     return F.month(utc_date(ts))
+
+
+def pair_label(first: Column | str, second: Column | str) -> Column:
+    """Both models' labels as one label, e.g. ``anomali_normal`` (kNN first)."""
+    return F.concat_ws("_", _col(first), _col(second))
+
+
+def json_record(*cols: Column | str) -> Column:
+    """The given columns as one JSON object text (nulls kept as JSON null)."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
+def format_metric(value: Column | str, grade: Column | str) -> Column:
+    """A report cell such as ``0.8158 (Baik)``."""
+    return F.format_string("%.4f (%s)", _col(value), _col(grade))

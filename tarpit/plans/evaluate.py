@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarpit.functions import grade_latency, grade_metric, is_anomaly, ratio_half_even
+from tarpit.functions import format_metric, grade_latency, grade_metric, is_anomaly, pair_label, ratio_half_even
 from tarpit.operators import latency as L
 from tarpit.operators import metrics as M
 from tarpit.operators.common import attach_totals, rows_from_structs, top_n
@@ -553,8 +553,10 @@ def evaluate_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
             "offline_vs_streaming": offline_vs_streaming(spark, data_dir),
             "latency_stats": L.latency_stats(M.with_truth(res)),
             "latency_comparison": L.latency_comparison(M.with_truth(res)),
-            "agreement_matrix": agreement_matrix(spark, data_dir),
-            "scorecard": scorecard(spark, data_dir),
+            "agreement_matrix": agreement_matrix(spark, data_dir).withColumn(
+                "pair", pair_label("label_knn", "label_lr")
+            ),
+            "scorecard": scorecard(spark, data_dir).withColumn("display", format_metric("value", "grade")),
             "binary_metrics": metrics,
         }
         for name, report in reports.items():

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarpit.functions import attack_label, parse_number, parse_port
+from tarpit.functions import attack_label, json_record, parse_number, parse_port
 from tarpit.operators.common import attach_totals, rows_from_structs
 from tarpit.operators.serving import cast_error
 from tarpit.plans import sql_parts as S
@@ -51,7 +51,11 @@ def ingest_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     typed = typed_events(read_raw_events(spark, data_dir))
     typed.write.mode("errorifexists").parquet(f"{out}/events")
     written = spark.read.parquet(f"{out}/events")
-    written.where(F.col("cast_error").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    raw = read_raw_events(spark, data_dir)
+    bad = raw.select("*", cast_error().alias("cast_error")).where(F.col("cast_error").isNotNull())
+    bad.select("seq", "cast_error", json_record(*raw.columns).alias("event")).write.mode("errorifexists").parquet(
+        f"{out}/quarantine"
+    )
     return written
 
 

@@ -53,3 +53,16 @@ def test_parse_feed_types_and_extras(spark, tmp_path):
     status = {r.line_id: r.status for r in Q.validate_feed(spark, str(tmp_path)).collect()}
     assert status == {1: "WARNING", 2: "WARNING", 3: "ERROR", 4: "ERROR", 5: "ERROR", 6: "ERROR", 7: "WARNING",
                       8: "ERROR", 9: "ERROR"}
+
+
+def test_ingest_quarantine_keeps_raw_event(spark, data_root, tmp_path):
+    import json
+
+    import pandas as pd
+
+    out = tmp_path / "ing"
+    typed = Q.ingest_events(spark, f"{data_root}/odd", str(out))
+    q = pd.read_parquet(out / "quarantine")
+    assert len(q) == typed.where("cast_error is not null").count() > 0
+    event = json.loads(q["event"].iloc[0])
+    assert event["seq"] == q["seq"].iloc[0] and "duration" in event
