@@ -1,8 +1,8 @@
 """Scoring-latency reports: distribution, comparison, histogram and box plot.
 
-Quantiles are exact (linear interpolation between order statistics) unless
-the approximate variant is asked for; exact quantiles hold the distinct
-values of a series in the aggregation buffer.
+Quantiles are exact (linear interpolation between order statistics), found
+by rank over value buckets so no task gathers a whole series; the
+approximate variant bounds memory further for very large tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarpit.operators.common import rows_from_structs
+from tarpit.operators.quantiles import quantile_table
 
 # (series name, latency column)
 SERIES = (("knn", "latency_knn_ms"), ("lr", "latency_lr_ms"), ("total", "latency_ms"))
@@ -26,7 +27,7 @@ def _long(df: DataFrame, series: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def latency_stats(df: DataFrame, series: Sequence[tuple[str, str]] = SERIES) -> DataFrame:
-    """count, mean, median, sample deviation, min, max, p95, p99 per series."""
+    """count, mean, median, sample deviation, min, max, p95, p99 per series (exact quantiles)."""
     aggs = []
     for i, (_, c) in enumerate(series):
         x = F.col(c).cast("double")
@@ -36,7 +37,6 @@ def latency_stats(df: DataFrame, series: Sequence[tuple[str, str]] = SERIES) ->
             F.stddev_samp(x).alias(f"sd{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
-            F.percentile(x, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias(f"q{i}"),
         ]
     one = df.agg(*aggs)
     structs = [
@@ -44,16 +44,17 @@ def latency_stats(df: DataFrame, series: Sequence[tuple[str, str]] = SERIES) ->
             F.lit(name).alias("series"),
             F.col(f"n{i}").alias("count"),
             F.col(f"mean{i}").alias("mean"),
-            F.col(f"q{i}")[0].alias("median"),
             F.col(f"sd{i}").alias("stddev"),
             F.col(f"min{i}").alias("min"),
             F.col(f"max{i}").alias("max"),
-            F.col(f"q{i}")[1].alias("p95"),
-            F.col(f"q{i}")[2].alias("p99"),
         )
         for i, (name, _) in enumerate(series)
     ]
-    return rows_from_structs(one, structs)
+    moments = rows_from_structs(one, structs)
+    q = quantile_table(_long(df, series), "series", "value", (0.5, 0.95, 0.99), ("median", "p95", "p99"),
+                       [n for n, _ in series])
+    joined = moments.join(F.broadcast(q), "series", "left")
+    return joined.select("series", "count", "mean", "median", "stddev", "min", "max", "p95", "p99")
 
 
 def approx_percentiles(
@@ -105,7 +106,7 @@ def latency_histogram(
     Every bin is present, empty ones with count 0.
     """
     values = _long(df, series)
-    cut = values.groupBy("series").agg(F.percentile("value", F.lit(trim_q)).alias("p"))
+    cut = quantile_table(values, "series", "value", (trim_q,), ("p",), [n for n, _ in series])
     kept = values.join(F.broadcast(cut), "series").where(F.col("value") < F.col("p"))
     bounds = kept.groupBy("series").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     names = df.sparkSession.createDataFrame([(n,) for n, _ in series], "series string")
@@ -147,16 +148,8 @@ def _bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
 def latency_box_stats(df: DataFrame, series: Sequence[tuple[str, str]] = MODEL_SERIES) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and the outlier count per series."""
     values = _long(df, series)
-    quart = values.groupBy("series").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    )
-    quart = quart.select(
-        "series",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
-    )
+    quart = quantile_table(values, "series", "value", (0.25, 0.5, 0.75), ("q1", "median", "q3"), [n for n, _ in series])
+    quart = quart.where(F.col("q1").isNotNull()).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
     inside = (F.col("value") >= lo_fence) & (F.col("value") <= hi_fence)

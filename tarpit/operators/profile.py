@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarpit.functions import parse_number, ratio_half_even, trim_space
 from tarpit.operators.common import attach_totals, rows_from_structs, top_n
+from tarpit.operators.quantiles import quantile_table
 
 
 def value_counts(df: DataFrame, key: Column | str, name: str, count_col: str = "events") -> DataFrame:
@@ -86,50 +87,53 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def _stats(x: Column, prefix: str) -> list[Column]:
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return [
         F.count(x).alias(f"{prefix}_count"),
         F.avg(x).alias(f"{prefix}_mean"),
         F.stddev_samp(x).alias(f"{prefix}_stddev"),
         F.min(x).alias(f"{prefix}_min"),
-        q.alias(f"{prefix}_q"),
         F.max(x).alias(f"{prefix}_max"),
     ]
 
 
 def _stats_struct(prefix: str, extra: Sequence[Column] = ()) -> Column:
-    q = F.col(f"{prefix}_q")
     return F.struct(
         *extra,
         F.col(f"{prefix}_count").alias("count"),
         F.col(f"{prefix}_mean").alias("mean"),
         F.col(f"{prefix}_stddev").alias("stddev"),
         F.col(f"{prefix}_min").alias("min"),
-        q[0].alias("p25"),
-        q[1].alias("p50"),
-        q[2].alias("p75"),
         F.col(f"{prefix}_max").alias("max"),
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def describe_numeric(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of numeric text fields.
 
-    One global aggregate computes every statistic of every field in one scan.
-    Quartiles are exact (linear interpolation between order statistics).
+    One global aggregate computes the moments of every field in one scan; the
+    quartiles are exact (linear interpolation between order statistics) and
+    found by rank, without gathering a field's values into one task.
     """
     aggs = []
     for i, f in enumerate(fields):
         aggs += _stats(parse_number(f), f"f{i}")
     one = df.agg(*aggs)
     structs = [_stats_struct(f"f{i}", [F.lit(f).alias("field")]) for i, f in enumerate(fields)]
-    return rows_from_structs(one, structs)
+    moments = rows_from_structs(one, structs)
+    values = df.select(
+        F.inline(F.array(*[F.struct(F.lit(f).alias("field"), parse_number(f).alias("value")) for f in fields]))
+    )
+    quart = quantile_table(values, "field", "value", QUARTILES, ("p25", "p50", "p75"), fields)
+    joined = moments.join(F.broadcast(quart), "field", "left")
+    return joined.select("field", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def duration_stats(df: DataFrame) -> DataFrame:
     """describe_numeric for the duration texts that parse, in one row."""
-    one = df.agg(*_stats(parse_number("duration"), "d"))
-    return rows_from_structs(one, [_stats_struct("d")])
+    return describe_numeric(df, ["duration"]).drop("field")
 
 
 def missing_or_empty_pct(c: str) -> Column:
