@@ -529,7 +529,7 @@ def alerts_of(results_df: DataFrame) -> DataFrame:
 def write_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Builds and writes the alert table from stored results, and returns it."""
     path = (out_dir or run_folder(spark, "alerts")) + "/alert_log"
-    alerts_of(results(spark, data_dir)).write.mode("overwrite").parquet(path)
+    alerts_of(results(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
