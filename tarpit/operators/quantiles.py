@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,19 @@ from tarpit.operators.ranking import with_value_buckets
 
 
 def exact_quantiles(
-    values: DataFrame, group: str, value: str, qs: Sequence[float], buckets: int = 1024
+    values: DataFrame, group: str, value: str, qs: Sequence[float], buckets: int = 256
 ) -> dict[tuple[str, float], float | None]:
     """{(group, q): quantile} over the non-null values of each group (None when a group is empty)."""
     data = values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = data.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    # The distinct-value table feeds three small jobs; keep it instead of re-aggregating.
+    counts = data.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _quantiles(counts, qs, buckets)
+    finally:
+        counts.unpersist()
+
+
+def _quantiles(counts: DataFrame, qs: Sequence[float], buckets: int) -> dict[tuple[str, float], float | None]:
     totals = {r["g"]: int(r["total"]) for r in counts.groupBy("g").agg(F.sum("n").alias("total")).collect()}
     needed: dict[str, list[int]] = {}
     for g, total in totals.items():

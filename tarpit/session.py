@@ -28,7 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tarpi
         .config("spark.driver.memory", os.environ.get("TARPIT_DRIVER_MEMORY", "8g"))
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         # One BLAS thread per Python worker: the workers already fill every core.
-        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", os.environ.get("TARPIT_BLAS_THREADS", "1"))
         .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .getOrCreate()
     )
