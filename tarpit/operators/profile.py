@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarpit.functions import parse_number, ratio_half_even, trim_space
+from tarpit.functions import parse_number, parse_port, ratio_half_even, trim_space, utc_date, utc_hour
 from tarpit.operators.common import attach_totals, rows_from_structs, top_n
 from tarpit.operators.quantiles import quantile_table
 
@@ -176,9 +176,151 @@ def dataset_summary(df: DataFrame, extra_columns: int = 3) -> DataFrame:
     )
 
 
+# ------------------------------------------------ one-scan profile counts
+#
+# profile_counts expands every event into (dimension, value) pairs and counts
+# them in one hash aggregate, as GROUPING SETS would: the whole profile then
+# costs one scan of the log instead of one per report. Values are carried as
+# text and typed again when a report is read from the counts.
+
+ALL = "all"
+MISSING = "missing"
+BLANK = "missing_or_empty"
+BLANK_FIELDS = ("src_port", "duration")
+
+# Report dimensions and the type their values have in the reports.
+DIMENSION_TYPES = {
+    "eventid": "string",
+    "src_ip": "string",
+    "username": "string",
+    "password": "string",
+    "src_port": "int",
+    "hour": "int",
+    "day": "date",
+}
+
+
+def _dimensions() -> dict[str, Column]:
+    login = F.lower(F.col("eventid")).contains("login")
+    return {
+        "eventid": F.col("eventid"),
+        "src_ip": F.col("src_ip"),
+        "username": F.when(login, F.col("username")),
+        "password": F.when(login, F.col("password")),
+        "src_port": parse_port("src_port"),
+        "hour": utc_hour("timestamp"),
+        "day": utc_date("timestamp"),
+    }
+
+
+def profile_counts(df: DataFrame) -> DataFrame:
+    """Counts per (dimension, value) for every profile report, in one scan.
+
+    Besides the report dimensions it counts, under ``all``, every row with the
+    sum and count of the parsed durations; under ``missing``, each column name
+    once per row where that column is null; under ``missing_or_empty``, the
+    same for null or empty ``src_port`` and ``duration``. Columns: ``dim``,
+    ``value`` (text), ``n``, ``num_sum``, ``num_count``. Partial aggregation
+    keeps a hot value to one counter per task before the shuffle.
+    """
+    def pair(dim: str, value: Column, num: Column = F.lit(None).cast("double")) -> Column:
+        return F.struct(F.lit(dim).alias("dim"), value.cast("string").alias("value"), num.alias("num"))
+
+    pairs = [pair(ALL, F.lit(""), parse_number("duration"))]
+    pairs += [pair(name, value) for name, value in _dimensions().items()]
+    pairs += [pair(MISSING, F.when(F.col(c).isNull(), F.lit(c))) for c in df.columns]
+    for c in BLANK_FIELDS:
+        pairs.append(pair(BLANK, F.when(F.col(c).isNull() | (F.col(c) == F.lit("")), F.lit(c))))
+    present = F.filter(F.array(*pairs), lambda p: p["value"].isNotNull())
+    return (
+        df.select(F.inline(present))
+        .groupBy("dim", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("num").alias("num_sum"), F.count("num").alias("num_count"))
+    )
+
+
+def _dim(counts: DataFrame, name: str, alias: str, count_col: str) -> DataFrame:
+    typ = DIMENSION_TYPES.get(name, "string")
+    return counts.where(F.col("dim") == F.lit(name)).select(
+        F.col("value").cast(typ).alias(alias), F.col("n").alias(count_col)
+    )
+
+
+def reports_from_counts(counts: DataFrame, columns: int) -> dict[str, DataFrame]:
+    """The profile reports, each equal to its own one-report job, from ``profile_counts``.
+
+    ``columns`` is the number of columns of the profiled table.
+    """
+
+    def top(name: str, count_col: str = "events") -> DataFrame:
+        c = _dim(counts, name, name, count_col)
+        return top_n(c, [F.desc(count_col), F.asc(name)], 10).select("rank", name, count_col)
+
+    types = _dim(counts, "eventid", "eventid", "events")
+    rows = counts.where(F.col("dim") == F.lit(ALL)).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("__rows"))
+    missing = attach_totals(_dim(counts, MISSING, "column_name", "missing"), rows).select(
+        "column_name", "missing", ratio_half_even(F.col("missing"), F.col("__rows"), 2, scale=100).alias("missing_pct")
+    )
+    ranked = top_n(missing, [F.desc("missing"), F.asc("column_name")], columns)
+    return {
+        "missing_values": ranked.select("column_name", "missing", "missing_pct", "rank"),
+        "event_type_counts": attach_totals(types, types.agg(F.count(F.lit(1)).alias("types"))),
+        "top_event_types": top("eventid"),
+        "top_attackers": top("src_ip"),
+        "top_usernames": top("username", "attempts"),
+        "top_passwords": top("password", "attempts"),
+        "top_source_ports": top("src_port"),
+        "hourly_activity": _dim(counts, "hour", "hour", "events"),
+        "daily_trend": _dim(counts, "day", "day", "events"),
+    }
+
+
+def summary_from_counts(counts: DataFrame, columns: int) -> DataFrame:
+    """The one-row dataset summary of ``dataset_summary`` from ``profile_counts``."""
+
+    def mode(name: str, alias: str) -> DataFrame:
+        c = counts.where(F.col("dim") == F.lit(name))
+        return c.orderBy(F.desc("n"), F.asc("value")).limit(1).select(F.col("value").alias(alias))
+
+    def blank(c: str) -> Column:
+        hit = (F.col("dim") == F.lit(BLANK)) & (F.col("value") == F.lit(c))
+        return F.coalesce(F.sum(F.when(hit, F.col("n"))), F.lit(0))
+
+    is_all = F.col("dim") == F.lit(ALL)
+    rows = F.coalesce(F.sum(F.when(is_all, F.col("n"))), F.lit(0))
+    base = counts.agg(
+        rows.alias("rows"),
+        F.lit(columns).cast("int").alias("columns"),
+        F.count_if(F.col("dim") == F.lit("eventid")).alias("event_types"),
+        F.count_if(F.col("dim") == F.lit("src_ip")).alias("source_ips"),
+        F.try_divide(F.sum(F.when(is_all, F.col("num_sum"))), F.sum(F.when(is_all, F.col("num_count")))).alias(
+            "mean_duration"
+        ),
+        ratio_half_even(blank("src_port"), rows, 2, scale=100).alias("src_port_missing_pct"),
+        ratio_half_even(blank("duration"), rows, 2, scale=100).alias("duration_missing_pct"),
+    )
+    joined = base.join(F.broadcast(mode("eventid", "top_event_type")), how="left").join(
+        F.broadcast(mode("src_ip", "top_source_ip")), how="left"
+    )
+    return joined.select(
+        "rows",
+        "columns",
+        "event_types",
+        "top_event_type",
+        "source_ips",
+        "top_source_ip",
+        "mean_duration",
+        "src_port_missing_pct",
+        "duration_missing_pct",
+    )
+
+
 __all__ = [
     "column_profile",
     "dataset_summary",
+    "profile_counts",
+    "reports_from_counts",
+    "summary_from_counts",
     "describe_numeric",
     "duration_stats",
     "login_events",

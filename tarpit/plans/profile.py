@@ -309,18 +309,11 @@ def profile_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or run_folder(spark, "profile")
     df = events(spark, data_dir)
-    reports = {
-        "missing_values": P.missing_values(df),
-        "event_type_counts": P.value_counts_with_total(df, "eventid", "events", "types"),
-        "top_event_types": P.top_values(df, "eventid", "eventid"),
-        "top_attackers": P.top_values(df, "src_ip", "src_ip"),
-        "top_usernames": P.top_values(P.login_events(df), "username", "username", count_col="attempts"),
-        "top_passwords": P.top_values(P.login_events(df), "password", "password", count_col="attempts"),
-        "top_source_ports": P.top_values(df, parse_port("src_port"), "src_port"),
-        "hourly_activity": P.value_counts(df, utc_hour("timestamp"), "hour"),
-        "daily_trend": P.value_counts(df, utc_date("timestamp"), "day"),
-    }
-    for name, report in reports.items():
+    # One scan of the log counts every report dimension; the reports and the
+    # summary are then read from those (much smaller) counts.
+    P.profile_counts(df).write.mode("errorifexists").parquet(f"{out}/value_counts")
+    counts = spark.read.parquet(f"{out}/value_counts")
+    for name, report in P.reports_from_counts(counts, len(df.columns)).items():
         report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{name}")
     calendar = df.select(
         "*",
@@ -329,7 +322,7 @@ def profile_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         utc_date("timestamp").alias("day"),
     )
     calendar.write.mode("errorifexists").parquet(f"{out}/profiled_events")
-    summary = P.dataset_summary(df)
+    summary = P.summary_from_counts(counts, len(calendar.columns))
     write_report(summary, f"{out}/summary")
     return read_report(spark, f"{out}/summary", summary.schema)
 

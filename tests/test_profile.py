@@ -50,3 +50,28 @@ def test_column_profile(spark, sf_small):
 def test_odd_rows_match_sql(spark, data_root, query, sql):
     path = f"{data_root}/odd"
     assert_same(query(spark, path), duck(path), sql)
+
+
+REPORTS = [
+    "missing_values",
+    "event_type_counts",
+    "top_event_types",
+    "top_attackers",
+    "top_usernames",
+    "top_passwords",
+    "top_source_ports",
+    "hourly_activity",
+    "daily_trend",
+]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_profile_reports_match_their_queries(spark, data_root, tmp_path, tables):
+    """The reports profile_events writes from its one-scan counts equal each report's own query."""
+    path = f"{data_root}/{tables}"
+    out = str(tmp_path / "profile")
+    Q.profile_events(spark, path, out).collect()
+    con = duck(path)
+    for name in REPORTS:
+        written = spark.read.parquet(f"{out}/{name}")
+        assert_same(written, con, getattr(Q, f"{name.upper()}_SQL"))
