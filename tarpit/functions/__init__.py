@@ -15,6 +15,7 @@ from tarpit.functions.columns import (
     trim_space,
     utc_date,
     utc_hour,
+    utc_hour_start,
     utc_month,
 )
 from tarpit.functions.grades import grade_latency, grade_metric
@@ -40,5 +41,6 @@ __all__ = [
     "trim_space",
     "utc_date",
     "utc_hour",
+    "utc_hour_start",
     "utc_month",
 ]

@@ -78,6 +78,12 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(F.floor(micros / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
+def utc_hour_start(ts: Column | str) -> Column:
+    """The start of the UTC hour a timestamp falls in (an hourly tumbling window)."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarpit.functions import attack_label, parse_port, utc_date, utc_hour, utc_month
+from tarpit.functions import attack_label, parse_port, utc_date, utc_hour, utc_hour_start, utc_month
 from tarpit.operators import profile as P
 from tarpit.operators.common import top_n
 from tarpit.plans import sql_parts as S
@@ -419,3 +419,24 @@ SELECT session, count(*) AS events, count(DISTINCT CASE WHEN src_ip <> '' THEN s
   CAST(sum({S.label()}) AS BIGINT) AS attack_events
 FROM honeypot_events WHERE session <> '' GROUP BY session
 """
+
+
+def ip_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and attack events per source IP and UTC hour of event time.
+
+    Follows each scanner through the log hour by hour. A hash aggregate on
+    (IP, hour) with map-side partial counts, so an IP sending a third of all
+    events is split across every scan task before the shuffle.
+    """
+    df = events(spark, data_dir)
+    return df.groupBy(F.col("src_ip"), utc_hour_start("timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum(attack_label()).cast("bigint").alias("attack_events"),
+    )
+
+
+IP_ACTIVITY_WINDOWS_SQL = f"""
+SELECT src_ip, date_trunc('hour', "timestamp") AS hour_start, count(*) AS events,
+  CAST(sum({S.label()}) AS BIGINT) AS attack_events
+FROM honeypot_events GROUP BY ALL
+"""
