@@ -231,9 +231,9 @@ def profile_counts(df: DataFrame) -> DataFrame:
     pairs += [pair(MISSING, F.when(F.col(c).isNull(), F.lit(c))) for c in df.columns]
     for c in BLANK_FIELDS:
         pairs.append(pair(BLANK, F.when(F.col(c).isNull() | (F.col(c) == F.lit("")), F.lit(c))))
-    present = F.filter(F.array(*pairs), lambda p: p["value"].isNotNull())
     return (
-        df.select(F.inline(present))
+        df.select(F.inline(F.array(*pairs)))
+        .where(F.col("value").isNotNull())
         .groupBy("dim", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("num").alias("num_sum"), F.count("num").alias("num_count"))
     )

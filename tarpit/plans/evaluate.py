@@ -544,9 +544,11 @@ def evaluate_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
     scorecard, and one nested JSON evaluation report.
     """
     out = out_dir or run_folder(spark, "evaluation")
-    res = results(spark, data_dir).cache()
+    # The reports each read a few columns of the results; Parquet column pruning
+    # makes those re-reads cheaper than caching every column of a large table.
+    res = results(spark, data_dir)
+    counts = M.confusion_counts(res).cache()
     try:
-        counts = M.confusion_counts(res).cache()
         metrics = M.binary_metrics(counts)
         reports = {
             "label_distribution": prediction_distribution(spark, data_dir),
@@ -574,7 +576,7 @@ def evaluate_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
         summary.coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
         return spark.read.parquet(f"{out}/summary")
     finally:
-        res.unpersist()
+        counts.unpersist()
 
 
 def _summary(spark: SparkSession, data_dir: str, res: DataFrame, metrics: DataFrame) -> DataFrame:
