@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarpit.operators import logistic as LR
 from tarpit.operators.bundle import Bundle, fit_scaler as fit_scaler_table, load_bundle
+from tarpit.operators.common import rows_from_structs
 from tarpit.operators.features import seq_bucket_rows
 from tarpit.operators.knn import knn, votes
 from tarpit.operators.sampling import dedup_first, dedup_with_label, smote as smote_rows, stratified_split as split_rows
@@ -139,25 +140,35 @@ def fit_logistic(spark: SparkSession, data_dir: str, c: float = 100.0) -> DataFr
 
 
 def tune_c(spark: SparkSession, data_dir: str) -> DataFrame:
-    """F1 on the serving-mode rows of the log for each C of the grid; the smallest best C wins."""
+    """F1 on the serving-mode rows of the log for each C of the grid; the smallest best C wins.
+
+    The models are fitted on the stored training vectors first; the log is then
+    featurised and scanned once, counting every model's hits in one aggregate.
+    """
     b = bundle(spark, data_dir)
     train = scaled_vectors(spark, data_dir, b).cache()
-    queries = serving_queries(spark, data_dir, b).cache()
     try:
-        rows = []
-        for c in C_GRID:
-            model = LR.fit(train, c)
-            w = model.coefficients.toArray().tolist()
-            scored = LR.score(queries, w, float(model.intercept), 0.5)
-            counts = scored.agg(
-                F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
-                F.count_if((F.col("prediction") == 1) & (F.col("label") != 1)).alias("fp"),
-                F.count_if((F.col("prediction") == 0) & (F.col("label") == 1)).alias("fn"),
-            ).select(LR.f1_rounded(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")).first()
-            rows.append((float(c), float(counts["f1"])))
+        models = list(zip(C_GRID, LR.fit_grid(train, C_GRID)))
     finally:
         train.unpersist()
-        queries.unpersist()
+    truth = F.col("label") == 1
+    aggs = []
+    for i, (_, model) in enumerate(models):
+        predicted = LR.margin(model.coefficients.toArray().tolist(), float(model.intercept)) > 0
+        aggs += [
+            F.count_if(predicted & truth).alias(f"tp{i}"),
+            F.count_if(predicted & (F.col("label") != 1)).alias(f"fp{i}"),
+            F.count_if(~predicted & truth).alias(f"fn{i}"),
+        ]
+    one = serving_queries(spark, data_dir, b).agg(*aggs)
+    per_c = rows_from_structs(one, [
+        F.struct(
+            F.lit(float(c)).alias("c"),
+            LR.f1_rounded(F.col(f"tp{i}"), F.col(f"fp{i}"), F.col(f"fn{i}")).cast("double").alias("f1"),
+        )
+        for i, (c, _) in enumerate(models)
+    ])
+    rows = [(float(r["c"]), float(r["f1"])) for r in per_c.collect()]
     best = max(rows, key=lambda r: (r[1], -r[0]))[0]
     return spark.createDataFrame([(c, f, c == best) for c, f in rows], "c double, f1 double, best boolean")
 
