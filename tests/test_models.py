@@ -160,3 +160,32 @@ def test_tune_k_and_c(spark, sf_small):
 def test_odd_rows_match_sql(spark, data_root, query, sql):
     path = f"{data_root}/odd"
     assert_same(query(spark, path), duck(path), sql)
+
+
+def test_knn_blocked_plan_with_default_blocks_matches_brute_force(spark):
+    from tarpit.operators.knn import knn
+
+    rng = np.random.default_rng(11)
+    # Made-up vectors on a coarse grid (many exact ties), searched with budget-sized blocks.
+    train = rng.integers(0, 4, size=(500, 5)).astype(float)
+    tid = np.arange(5000, 5500)
+    queries = rng.integers(0, 4, size=(200, 5)).astype(float)
+    tdf = spark.createDataFrame([(int(i), v.tolist(), int(i % 3 == 0)) for i, v in zip(tid, train)],
+                                "vec_id long, features array<double>, label int")
+    qdf = spark.createDataFrame([(int(i), v.tolist()) for i, v in enumerate(queries)], "qid long, features array<double>")
+    got = {r.qid: list(r.neighbours.ids) for r in knn(qdf, tdf, 5, "qid", broadcast_bytes=0).collect()}
+    want = _brute(queries, train, tid, 5)
+    assert all(got[i] == want[i] for i in range(len(queries)))
+
+
+def test_search_kernel_with_small_tiles_matches_brute_force():
+    from tarpit.operators.knn import search
+
+    rng = np.random.default_rng(5)
+    # A made-up training set large enough that the screening tile shrinks below its usual size.
+    train = rng.integers(0, 5, size=(40_000, 3)).astype(float)
+    tid = np.arange(40_000)
+    queries = rng.integers(0, 5, size=(20, 3)).astype(float)
+    found = search(queries, np.arange(20) + 10**6, train, tid, np.zeros(40_000), 9, False)
+    want = _brute(queries, train, tid, 9)
+    assert [f[0] for f in found] == [want[i] for i in range(20)]
