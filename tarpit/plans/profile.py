@@ -397,6 +397,27 @@ def top_commands(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 TOP_COMMANDS_SQL = _top_sql("input", "input", where="eventid = 'cowrie.command.input'")
 
 
+def top_downloads(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most fetched download URLs of file-download events, with how many
+    source IPs fetched each and how many distinct file hashes it served."""
+    downloads = events(spark, data_dir).where((F.col("eventid") == FILE_DOWNLOAD) & F.col("url").isNotNull())
+    per_url = downloads.groupBy("url").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.nullif(F.col("src_ip"), F.lit(""))).alias("source_ips"),
+        F.count_distinct(F.nullif(F.col("shasum"), F.lit(""))).alias("hashes"),
+    )
+    return top_n(per_url, [F.desc("events"), F.asc("url")], n).select("rank", "url", "events", "source_ips", "hashes")
+
+
+TOP_DOWNLOADS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, url) AS INTEGER) AS rank, url, events, source_ips, hashes
+FROM (SELECT url, count(*) AS events, count(DISTINCT nullif(src_ip, '')) AS source_ips,
+        count(DISTINCT nullif(shasum, '')) AS hashes
+      FROM honeypot_events WHERE eventid = 'cowrie.session.file_download' AND url IS NOT NULL GROUP BY url)
+ORDER BY rank LIMIT 10
+"""
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-empty session: events, source IPs, first and last event time, span and attacks."""
     df = events(spark, data_dir).where(F.col("session") != "")

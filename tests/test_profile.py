@@ -28,6 +28,7 @@ CASES = [
     (Q.profile_events, Q.PROFILE_EVENTS_SQL),
     (Q.credential_pairs, Q.CREDENTIAL_PAIRS_SQL),
     (Q.top_commands, Q.TOP_COMMANDS_SQL),
+    (Q.top_downloads, Q.TOP_DOWNLOADS_SQL),
     (Q.session_summary, Q.SESSION_SUMMARY_SQL),
     (Q.ip_activity_windows, Q.IP_ACTIVITY_WINDOWS_SQL),
 ]
