@@ -25,6 +25,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tarpi
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TARPIT_DRIVER_MEMORY", "8g"))
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         # One BLAS thread per Python worker: the workers already fill every core.
