@@ -21,17 +21,15 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
-    return F.transform(_raw_words(text), lower_ascii)
-
-
-def _raw_words(text: Column) -> Column:
+    """Runs of digits, letters and non-ASCII characters."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``(item, window)`` for every run of ``width`` words; a shorter item is one window."""
-    tokens = items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("words")).where("size(words) > 0")
+    tokens = items.select(F.col(id_col).cast("string").alias("item"), F.transform(words(F.col(text_col)), lower_ascii).alias("words")).where(
+        "size(words) > 0"
+    )
     size = F.least(F.size("words"), F.lit(width))
     starts = F.sequence(F.lit(1), F.size("words") - size + 1)
     return tokens.select(
@@ -60,17 +58,22 @@ def contamination(
     folder = new_run(docs, "contamination")
     windows = stored(item_windows(items, item_id_col, item_text_col, width), folder, "windows")
     tokens = docs.select(document_key(id_col, text_col).alias("key"), words(F.col(text_col)).alias("words"))
-    index = stored(_prefixes(tokens, windows), folder, "prefixes")
-    start = F.col("at") - F.col("offset") + 1
-    found = (
-        tokens.select("key", "words", F.posexplode("words").alias("at", "word"))
-        .join(index.select("word", "offset", "length", "hash"), "word")
-        .where((F.col("at") >= F.col("offset")) & (start + F.col("length") - 1 <= F.size("words")))
-        .select("key", start.alias("start"), F.slice("words", F.greatest(start, F.lit(1)), F.col("length")).alias("window"), "hash")
-        .where(F.xxhash64("window") == F.col("hash"))
-        .select("key", "start", "window")
+    index = stored(_prefixes(tokens, windows, folder), folder, "prefixes")
+    # Enough words around each place for any window through it, so that no join moves whole texts.
+    lead = F.least("at", F.lit(width - 1))
+    places = tokens.select("key", "words", F.posexplode_outer("words").alias("at", "word")).select(
+        "key", "at", F.lower("word").alias("word"), lead.alias("lead"), F.slice("words", F.col("at") - lead + 1, lead + width).alias("around")
+    )
+    first = F.greatest(F.col("lead") - F.col("offset") + 1, F.lit(1))
+    near = (
+        places.join(index, "word")
+        .where("lead >= offset")
+        .select("key", (F.col("at") - F.col("offset") + 1).alias("start"), F.slice("around", first, F.col("length")).alias("found"), "length", "hash")
+        .where((F.size("found") == F.col("length")) & (_loose_hash(F.col("found")) == F.col("hash")))
+        .select("key", "start", "found")
     )
-    found = stored(found, folder, "found")
+    exact = stored(near, folder, "near").select("key", "start", F.transform("found", lower_ascii).alias("window"))
+    found = stored(exact.join(windows.select("window").distinct(), "window", "left_semi"), folder, "found")
     covered = found.select("key", F.explode(F.sequence("start", F.col("start") + F.size("window") - 1)).alias("at")).distinct()
     by_item = (
         found.select("key", "window")
@@ -84,13 +87,18 @@ def contamination(
     return covered.groupBy("key").agg(F.count("*").alias("n_hit")).join(by_item, "key")
 
 
-def _prefixes(tokens: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each window under its rarest word; windows with a word no document has are left out."""
+def _prefixes(tokens: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
+    """Each window under its rarest word; windows with a word no document has are left out.
+
+    Words are looked up in full lower case, which costs less than lowering A to Z alone
+    and can only bring more places to compare.
+    """
     distinct = windows.select("window").distinct()
-    placed = distinct.select("window", F.posexplode("window").alias("offset", "word"))
+    placed = distinct.select("window", F.posexplode(F.transform("window", F.lower)).alias("offset", "word"))
     counts = (
-        tokens.select(F.explode("words").alias("word"))
-        .join(placed.select("word").distinct(), "word")
+        tokens.select(F.explode_outer("words").alias("word"))
+        .select(F.lower("word").alias("word"))
+        .join(stored(placed.select("word").distinct(), folder, "vocabulary"), "word")
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
     )
@@ -99,10 +107,14 @@ def _prefixes(tokens: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy("window")
         .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "offset")).alias("rarest"))
         .where("rarest.uses > 0")
-        .select("rarest.word", "rarest.offset", F.size("window").alias("length"), F.xxhash64("window").alias("hash"))
+        .select("rarest.word", "rarest.offset", F.size("window").alias("length"), _loose_hash(F.col("window")).alias("hash"))
     )
 
 
+def _loose_hash(window: Column) -> Column:
+    return F.xxhash64(F.lower(F.array_join(window, " ")))
+
+
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least one word in twenty lies in a benchmark passage."""
     return (n_hit > 0) & (20 * n_hit >= n_words)
@@ -111,7 +123,7 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def judged(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``n_hit``, ``items`` and ``contaminated`` for every row."""
     found = contamination(docs, items, id_col, text_col)
-    sizes = docs.select(document_key(id_col, text_col).alias("key"), F.size(_raw_words(F.col(text_col))).cast("long").alias("n_words"))
+    sizes = docs.select(document_key(id_col, text_col).alias("key"), F.size(words(F.col(text_col))).cast("long").alias("n_words"))
     hit = F.coalesce("n_hit", F.lit(0))
     return sizes.join(found, "key", "left").select(
         "key",
