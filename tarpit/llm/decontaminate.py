@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.llm.columns import lower_ascii
-from tarpit.llm.tables import document_key, new_run, stored
+from tarpit.llm.tables import document_key, lookup, new_run, stored
 from tarpit.sources.tables import read_table
 
 #: Everything in ASCII but digits and letters separates words.
@@ -56,9 +56,9 @@ def contamination(
     empty table on either side the result is empty.
     """
     folder = new_run(docs, "contamination")
-    windows = stored(item_windows(items, item_id_col, item_text_col, width), folder, "windows")
+    windows = lookup(item_windows(items, item_id_col, item_text_col, width), folder, "windows")
     tokens = docs.select(document_key(id_col, text_col).alias("key"), words(F.col(text_col)).alias("words"))
-    index = stored(_prefixes(tokens, windows, folder), folder, "prefixes")
+    index = lookup(_prefixes(tokens, windows, folder), folder, "prefixes")
     # Enough words around each place for any window through it, so that no join moves whole texts.
     lead = F.least("at", F.lit(width - 1))
     places = tokens.select("key", "words", F.posexplode_outer("words").alias("at", "word")).select(
@@ -98,7 +98,7 @@ def _prefixes(tokens: DataFrame, windows: DataFrame, folder: str) -> DataFrame:
     counts = (
         tokens.select(F.explode_outer("words").alias("word"))
         .select(F.lower("word").alias("word"))
-        .join(stored(placed.select("word").distinct(), folder, "vocabulary"), "word")
+        .join(lookup(placed.select("word").distinct(), folder, "vocabulary"), "word")
         .groupBy("word")
         .agg(F.count("*").alias("uses"))
     )

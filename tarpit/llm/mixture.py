@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.llm.columns import uniform
-from tarpit.llm.tables import new_run, stored
+from tarpit.llm.tables import lookup, new_run
 from tarpit.operators.common import attach_totals
 from tarpit.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def mix(
     are documents like others. An empty table gives an empty result.
     """
     folder = new_run(docs, "mixture")
-    rates = stored(_rates(docs.groupBy(F.struct(F.col(source_col).alias("source")).alias("source")).count(), weights, epochs), folder, "rates")
+    rates = lookup(_rates(docs.groupBy(F.struct(F.col(source_col).alias("source")).alias("source")).count(), weights, epochs), folder, "rates")
     kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() != copy_col.lower()]
     keyed = docs.select(
         F.struct(F.col(source_col).alias("source")).alias("source"), F.xxhash64(id_col, text_col).alias("draw"), F.struct(*kept).alias("row")

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tarpit.session import run_folder
 
 
+#: Rows in one file of a lookup table.
+LOOKUP_ROWS = 200_000
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Writes a table to the shared run folder and reads it back.
 
@@ -21,6 +25,16 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """A stored table in as few files as its rows need.
+
+    Hundreds of nearly empty files make a small table look large, and Spark would then
+    shuffle the other side of a join instead of broadcasting this one.
+    """
+    loose = stored(df, folder, f"{name}_loose")
+    return stored(loose.repartition(parts(loose.count(), LOOKUP_ROWS)), folder, name)
+
+
 def new_run(df_or_spark: DataFrame | SparkSession, job: str) -> str:
     spark = df_or_spark if isinstance(df_or_spark, SparkSession) else df_or_spark.sparkSession
     return run_folder(spark, job)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.llm.columns import lower_ascii
-from tarpit.llm.tables import new_run, stored
+from tarpit.llm.tables import lookup, new_run, stored
 from tarpit.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -103,7 +103,7 @@ def judge(
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    by_host = stored(
+    by_host = lookup(
         split.select("host")
         .distinct()
         .select("host", F.explode(suffixes).alias("suffix"))
@@ -117,8 +117,8 @@ def judge(
         folder,
         "hosts",
     )
-    index = stored(mined.select(F.col("tokens")[0].alias("token"), F.col("tokens").alias("rule_tokens"), "confidence"), folder, "index")
-    by_tokens = stored(
+    index = lookup(mined.select(F.col("tokens")[0].alias("token"), F.col("tokens").alias("rule_tokens"), "confidence"), folder, "index")
+    by_tokens = lookup(
         split.select("all")
         .distinct()
         .select("all", F.explode("all").alias("token"))
