@@ -223,13 +223,13 @@ def predict(docs: DataFrame, models: Models, text_col: str = "text") -> DataFram
     Null texts and texts without a letter are ``und`` with score 0, and rejected. Repeated
     rows get equal results; an empty table gives an empty result.
     """
-    packed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    packed = docs.select(F.struct("*").alias("row"))
     result = packed.select("row").schema.add("lang", "string").add("score", "double").add("excess", "double").add("rejected", "boolean")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = _judge(part.column("text"), models)
+            for part in slices(batch, "row", text_col):
+                found = _judge(part.column("row").field(text_col), models)
                 yield pa.RecordBatch.from_arrays([part.column("row"), *found], names=result.names)
 
     return packed.mapInArrow(judge, result)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarpit.llm.tables import document_key, new_run, packed, stored
+from tarpit.llm.text import slices
 from tarpit.sources.tables import read_table
 
 
@@ -67,9 +68,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     names = to_arrow_schema(result).names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = batch.column("row")
-            done = [_without(text, starts, run) for text, starts in zip(row.field(text_col).to_pylist(), batch.column("starts").to_pylist())]
+        for part in (part for batch in batches for part in slices(batch, "row", text_col)):
+            row = part.column("row")
+            done = [_without(text, starts, run) for text, starts in zip(row.field(text_col).to_pylist(), part.column("starts").to_pylist())]
             counts = [pa.array([d[i] for d in done], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([row, *counts, pa.array([d[2] for d in done], pa.string())], names=names)
 

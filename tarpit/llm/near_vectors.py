@@ -123,7 +123,20 @@ def _name(vector: np.ndarray) -> bytes:
 
 
 def _cosine(table: pa.Table, bits: int, threshold: float):
-    units = _unit(np.array(table.column("vector").to_pylist(), dtype=np.float64))
+    """Vectors of one length at a time; those of different length never share a cell."""
+    vectors = table.column("vector").to_pylist()
+    sizes = np.array([len(v) for v in vectors])
+    place = np.zeros(len(sizes), dtype=np.int64)
+    by_size = {}
+    for size in set(sizes.tolist()):
+        at = np.flatnonzero(sizes == size)
+        place[at] = np.arange(len(at))
+        by_size[size] = _cosine_of(np.array([vectors[i] for i in at]), bits, threshold)
+    return lambda i, js: by_size[sizes[i]](place[i], place[js])
+
+
+def _cosine_of(vectors: np.ndarray, bits: int, threshold: float):
+    units = _unit(vectors)
     size = units.shape[1]
     rotated = units @ _rotations(size, bits)
     turns = rotated.shape[1] // size

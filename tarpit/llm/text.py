@@ -1,7 +1,7 @@
 """Vectorised word hashing for Arrow string columns.
 
 Words are runs of bytes other than the ASCII white space characters (space and
-0x09 to 0x0D). Everything works on slices of a few megabytes, so memory follows the
+0x09 to 0x0D). Everything works on slices of half a megabyte, so memory follows the
 slice and not the batch; a single longer text makes a slice of its own.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
@@ -106,9 +106,12 @@ def words_of(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(starts, cuts).astype(np.int64))
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch where its texts add up to ``SLICE_BYTES``; at least one row each."""
-    texts = batch.column(column)
+def slices(batch: pa.RecordBatch, column: str, field: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch where its texts add up to ``SLICE_BYTES``; at least one row each.
+
+    The texts are a column, or a field of a struct column.
+    """
+    texts = batch.column(column).field(field) if field else batch.column(column)
     lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start, total = 0, 0
     for i, n in enumerate(lengths.tolist()):
