@@ -11,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _quotient(num: Column, den: Column) -> Column:
+    """The whole part of num / den; a decimal division would round it first. Null when den is 0."""
+    return F.call_function("div", num, F.nullif(den, F.lit(0)))
+
+
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double, 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
@@ -24,7 +29,7 @@ def ratio_half_up(num: Column, den: Column, places: int, scale: int = 1) -> Colu
     factor = scale * 10**places
     n = num.cast("decimal(38,0)") * F.lit(2 * factor)
     d = den.cast("decimal(38,0)")
-    q = F.floor((n + d) / (d * F.lit(2)))
+    q = _quotient(n + d, d * F.lit(2))
     return F.when(d == 0, F.lit(0.0)).otherwise(q.cast("double") / F.lit(float(10**places)))
 
 
@@ -33,7 +38,7 @@ def ratio_half_even(num: Column, den: Column, places: int, scale: int = 1) -> Co
     factor = scale * 10**places
     n = num.cast("decimal(38,0)") * F.lit(factor)
     d = den.cast("decimal(38,0)")
-    q = F.floor(n / d)
+    q = _quotient(n, d)
     r2 = (n - q * d) * F.lit(2)
     rounded = (
         F.when(r2 > d, q + 1)

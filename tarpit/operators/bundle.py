@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 4096
-
 
 @dataclass(frozen=True)
 class Bundle:
@@ -46,9 +44,8 @@ class Bundle:
 
 
 def read_manifest(manifest: DataFrame) -> tuple[tuple[str, ...], tuple[float, ...], tuple[float, ...], tuple[float, ...]]:
-    rows = manifest.orderBy("position").limit(MAX_FEATURES + 1).collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError("feature manifest is larger than any model this library serves")
+    """Names, means, scales and coefficients; the table has one row per feature."""
+    rows = manifest.orderBy("position").collect()
     return (
         tuple(r["feature"] for r in rows),
         tuple(float(r["scaler_mean"]) for r in rows),
@@ -58,20 +55,26 @@ def read_manifest(manifest: DataFrame) -> tuple[tuple[str, ...], tuple[float, ..
 
 
 def load_bundle(manifest: DataFrame, offline_metrics: DataFrame | None = None) -> Bundle:
-    """Bundle from the manifest table and, when given, the offline metrics table."""
+    """Bundle from the manifest table and, when given, the offline metrics table.
+
+    Fails when the metrics lack one of the two models or list it more than once.
+    """
     feats, means, scales, coefs = read_manifest(manifest)
     intercept, lr_t, best_k, knn_t = 0.0, 0.5, 5, 0.5
     if offline_metrics is not None:
-        for r in offline_metrics.limit(16).collect():
-            if r["model"] == "logistic_regression":
-                intercept = float(r["intercept"] or 0.0)
-                lr_t = float(r["threshold"])
-            elif r["model"] == "knn":
-                best_k = int(r["best_k"])
-                knn_t = float(r["threshold"])
+        knn, logistic = (_model_row(offline_metrics, name) for name in ("knn", "logistic_regression"))
+        intercept, lr_t = float(logistic["intercept"] or 0.0), float(logistic["threshold"])
+        best_k, knn_t = int(knn["best_k"]), float(knn["threshold"])
     return Bundle(feats, means, scales, coefs, intercept, lr_t, best_k, knn_t)
 
 
+def _model_row(offline_metrics: DataFrame, name: str) -> Row:
+    rows = offline_metrics.where(F.col("model") == name).take(2)
+    if len(rows) != 1:
+        raise ValueError(f"the offline metrics need exactly one row for model {name}")
+    return rows[0]
+
+
 def fit_scaler(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
     """Mean and population deviation per feature in one pass; a 0 deviation scales by 1."""
     one = df.agg(
@@ -93,7 +96,7 @@ def fit_scaler(df: DataFrame, features: tuple[str, ...]) -> DataFrame:
 
 def scaler_bundle(scaler: DataFrame) -> Bundle:
     """A bundle holding only the scaler of a ``fit_scaler`` result."""
-    rows = scaler.orderBy("position").limit(MAX_FEATURES).collect()
+    rows = scaler.orderBy("position").collect()
     return Bundle(
         tuple(r["feature"] for r in rows),
         tuple(float(r["mean"]) for r in rows),

@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-# Class tables up to this size become a literal map inside the plan; larger
-# ones are joined.
-MAX_LITERAL_CLASSES = 10_000
 
 
 def protocol_value(c: str = "protocol") -> Column:
@@ -32,17 +29,8 @@ def encode(
 ) -> DataFrame:
     """Adds the code of ``value`` from a (code, protocol) table; unseen values get ``unseen``.
 
-    A class table of bounded size is read once on the driver and applied as a
-    map literal, which keeps the lookup inside generated code and needs no
-    shuffle or join. Larger tables are left-joined.
+    Where a value has several codes the smallest counts. Spark broadcasts a small table.
     """
-    rows = classes.select("protocol", "code").limit(MAX_LITERAL_CLASSES + 1).collect()
-    if len(rows) <= MAX_LITERAL_CLASSES:
-        if not rows:
-            return df.withColumn(out, F.lit(unseen).cast("int"))
-        mapping = F.create_map(*[x for r in rows for x in (F.lit(r["protocol"]), F.lit(int(r["code"])))])
-        return df.withColumn(out, F.coalesce(F.try_element_at(mapping, value), F.lit(unseen)).cast("int"))
-    keyed = df.withColumn("__value", value)
-    lookup = classes.select(F.col("protocol").alias("__value"), F.col("code").alias("__code"))
-    joined = keyed.join(lookup, "__value", "left")
+    lookup = classes.groupBy(F.col("protocol").alias("__value")).agg(F.min("code").alias("__code"))
+    joined = df.withColumn("__value", value).join(lookup, "__value", "left")
     return joined.select(*df.columns, F.coalesce(F.col("__code"), F.lit(unseen)).cast("int").alias(out))

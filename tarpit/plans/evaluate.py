@@ -587,7 +587,7 @@ def _summary(spark: SparkSession, data_dir: str, res: DataFrame, metrics: DataFr
         F.max(F.when(F.col("model") == OFFLINE_MODEL["knn"], F.col("f1_score"))).alias("offline_knn_f1"),
         F.max(F.when(F.col("model") == OFFLINE_MODEL["lr"], F.col("f1_score"))).alias("offline_lr_f1"),
     )
-    both = M.with_truth(res).where(F.col("latency_knn_ms").isNotNull() & F.col("latency_lr_ms").isNotNull())
+    both = res.where(F.col("latency_knn_ms").isNotNull() & F.col("latency_lr_ms").isNotNull())
     lat = both.agg(
         F.round(F.avg("latency_knn_ms"), 4).alias("knn_latency_mean"),
         F.round(F.avg("latency_lr_ms"), 4).alias("lr_latency_mean"),
@@ -612,7 +612,7 @@ EVALUATE_RESULTS_SQL = (
     _METRICS_SQL
     + """, lat AS (
   SELECT round(avg(latency_knn_ms), 4) AS km, round(avg(latency_lr_ms), 4) AS lm FROM scored_results
-  WHERE ground_truth IS NOT NULL AND latency_knn_ms IS NOT NULL AND latency_lr_ms IS NOT NULL)
+  WHERE latency_knn_ms IS NOT NULL AND latency_lr_ms IS NOT NULL)
 SELECT (SELECT count(*) FROM scored_results) AS events,
   k.accuracy AS knn_accuracy, k.precision AS knn_precision, k.recall AS knn_recall, k.f1 AS knn_f1,
   r.accuracy AS lr_accuracy, r.precision AS lr_precision, r.recall AS lr_recall, r.f1 AS lr_f1,

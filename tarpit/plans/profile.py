@@ -314,7 +314,7 @@ def profile_events(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     P.profile_counts(df).write.mode("errorifexists").parquet(f"{out}/value_counts")
     counts = spark.read.parquet(f"{out}/value_counts")
     for name, report in P.reports_from_counts(counts, len(df.columns)).items():
-        report.coalesce(1).write.mode("errorifexists").parquet(f"{out}/{name}")
+        report.repartition(1).write.mode("errorifexists").parquet(f"{out}/{name}")
     calendar = df.select(
         "*",
         utc_hour("timestamp").alias("hour"),
