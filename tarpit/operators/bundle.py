@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -68,6 +68,17 @@ def load_bundle(manifest: DataFrame, offline_metrics: DataFrame | None = None) -
     return Bundle(feats, means, scales, coefs, intercept, lr_t, best_k, knn_t)
 
 
+def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
+    """Writes the manifest and metrics tables that ``load_bundle`` takes, into a new folder."""
+    manifest = [(i + 1, *row) for i, row in enumerate(zip(b.features, b.means, b.scales, b.coefficients, strict=True))]
+    models = [("knn", b.best_k, b.knn_threshold, None), ("logistic_regression", None, b.lr_threshold, b.intercept)]
+    for name, rows, schema in (
+        ("feature_manifest", manifest, "position int, feature string, scaler_mean double, scaler_scale double, lr_coef double"),
+        ("offline_metrics", models, "model string, best_k int, threshold double, intercept double"),
+    ):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
+
+
 def _model_row(offline_metrics: DataFrame, name: str) -> Row:
     rows = offline_metrics.where(F.col("model") == name).take(2)
     if len(rows) != 1:

@@ -49,9 +49,10 @@ def serving_features(
     Counters advance for every event, including those whose numeric text does
     not parse; callers set those aside by ``cast_error``.
     """
-    counted = running_features(events, bucket_rows)
-    valued = serving_values(counted)
-    return encode(valued, classes, F.col("protocol_value"))
+    # Values come first, so the counters' shuffles carry flags instead of raw text
+    # that the caller does not select.
+    counted = running_features(serving_values(events), bucket_rows)
+    return encode(counted, classes, F.col("protocol_value"))
 
 
 def feature_columns(df: DataFrame) -> list[Column]:

@@ -11,6 +11,7 @@ from tarpit.operators.bundle import Bundle, fit_scaler as fit_scaler_table, load
 from tarpit.operators.common import rows_from_structs
 from tarpit.operators.features import seq_bucket_rows
 from tarpit.operators.knn import knn, votes
+from tarpit.operators.logistic_fit import fit, fit_grid
 from tarpit.operators.sampling import dedup_first, dedup_with_label, smote as smote_rows, stratified_split as split_rows
 from tarpit.operators.serving import serving_features, training_rows
 from tarpit.schema import FEATURES
@@ -132,9 +133,9 @@ TUNE_THRESHOLD_SQL = f"SELECT * FROM ({PR_CURVE_SQL}) ORDER BY f1 DESC, threshol
 def fit_logistic(spark: SparkSession, data_dir: str, c: float = 100.0) -> DataFrame:
     """L2-penalised logistic regression on the standardised vectors: one row per term."""
     b = bundle(spark, data_dir)
-    model = LR.fit(scaled_vectors(spark, data_dir, b), c)
+    model = fit(scaled_vectors(spark, data_dir, b), c)
     rows = [(0, "intercept", float(model.intercept))] + [
-        (i + 1, f, float(w)) for i, (f, w) in enumerate(zip(b.features, model.coefficients.toArray()))
+        (i + 1, f, float(w)) for i, (f, w) in enumerate(zip(b.features, model.coefficients))
     ]
     return spark.createDataFrame(rows, "position int, term string, coefficient double")
 
@@ -148,13 +149,13 @@ def tune_c(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bundle(spark, data_dir)
     train = scaled_vectors(spark, data_dir, b).cache()
     try:
-        models = list(zip(C_GRID, LR.fit_grid(train, C_GRID)))
+        models = list(zip(C_GRID, fit_grid(train, C_GRID)))
     finally:
         train.unpersist()
     truth = F.col("label") == 1
     aggs = []
     for i, (_, model) in enumerate(models):
-        predicted = LR.margin(model.coefficients.toArray().tolist(), float(model.intercept)) > 0
+        predicted = LR.margin(model.coefficients, model.intercept) > 0
         aggs += [
             F.count_if(predicted & truth).alias(f"tp{i}"),
             F.count_if(predicted & (F.col("label") != 1)).alias(f"fp{i}"),
@@ -214,7 +215,8 @@ def tune_k(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = counts.select(F.col("k").cast("int"), LR.f1_rounded(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"))
     rows = scored.collect()
     best = max(rows, key=lambda r: (r["f1"], -r["k"]))["k"] if rows else None
-    return scored.select("k", "f1", (F.col("k") == F.lit(best)).alias("best"))
+    schema = scored.select("*", F.lit(True).alias("best")).schema
+    return spark.createDataFrame([(r["k"], r["f1"], r["k"] == best) for r in rows], schema)
 
 
 def knn_join_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

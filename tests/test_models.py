@@ -86,11 +86,12 @@ def _newton(z, y, c):
     return w
 
 
-def test_fit_logistic_matches_exact_minimiser(spark, sf_small):
-    got = {r.term: r.coefficient for r in Q.fit_logistic(spark, sf_small, c=1.0).collect()}
+@pytest.mark.parametrize("c", [1.0, 100.0])
+def test_fit_logistic_matches_exact_minimiser(spark, sf_small, c):
+    got = {r.term: r.coefficient for r in Q.fit_logistic(spark, sf_small, c=c).collect()}
     pdf = Q.scale_features(spark, sf_small).toPandas()
     z = np.stack(pdf["features"].to_numpy())
-    w = _newton(z, pdf["label"].to_numpy().astype(float), 1.0)
+    w = _newton(z, pdf["label"].to_numpy().astype(float), c)
     assert got["intercept"] == pytest.approx(w[0], abs=1e-5)
     feats = [k for k in got if k != "intercept"]
     assert len(feats) == 19
