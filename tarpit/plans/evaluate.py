@@ -564,13 +564,22 @@ def evaluate_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
         for name, report in reports.items():
             report.coalesce(1).write.mode("errorifexists").option("header", "true").csv(f"{out}/{name}")
         summary = _summary(spark, data_dir, res, metrics)
-        nested = summary.select(
+        # The latency reports are a few rows long; reading them back saves another scan.
+        stats, comparison = (
+            spark.read.csv(f"{out}/{name}", header=True, schema=reports[name].schema)
+            for name in ("latency_stats", "latency_comparison")
+        )
+        detailed = attach_totals(
+            attach_totals(summary, stats.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("statistics"))),
+            comparison.agg(F.first(F.struct("*")).alias("comparison")),
+        )
+        nested = detailed.select(
             F.col("events"),
             F.lit(1).alias("window_size"),
             F.struct(*[F.col(f"knn_{m}").alias(m) for m in M.METRICS]).alias("knn"),
             F.struct(*[F.col(f"lr_{m}").alias(m) for m in M.METRICS]).alias("lr"),
             F.struct("offline_knn_f1", "offline_lr_f1").alias("offline"),
-            F.struct("knn_latency_mean", "lr_latency_mean", "latency_verdict").alias("latency"),
+            F.struct("knn_latency_mean", "lr_latency_mean", "latency_verdict", "statistics", "comparison").alias("latency"),
         )
         write_report(nested, f"{out}/evaluation_report")
         summary.coalesce(1).write.mode("errorifexists").parquet(f"{out}/summary")
