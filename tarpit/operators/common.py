@@ -21,6 +21,14 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return left.join(right, _ONE).drop(_ONE)
 
 
+def require_columns(df: DataFrame, names: Sequence[str], table: str) -> DataFrame:
+    """``df`` itself; fails with the missing names when it lacks a column a job needs."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    return df
+
+
 def top_n(
     counts: DataFrame,
     order: Sequence[Column],

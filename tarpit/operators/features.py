@@ -32,18 +32,43 @@ def _is(eventid: str) -> Column:
     return F.coalesce(F.col("eventid") == F.lit(eventid), F.lit(False)).cast("long")
 
 
-def session_counters() -> dict[str, Column]:
-    """Per-event 0/1 contributions to the session counters (occurrence counts)."""
+def session_counters(distinct_credentials: bool = False) -> dict[str, Column]:
+    """Per-event 0/1 contributions to the session counters.
+
+    Credentials count each time they occur or, with ``distinct_credentials``, only where
+    ``with_first_tries`` marked a value as new to its session.
+    """
+    username = F.col("new_username") if distinct_credentials else non_empty("username").cast("long")
+    password = F.col("new_password") if distinct_credentials else non_empty("password").cast("long")
     return {
         "session_event_count": F.lit(1).cast("long"),
         "login_attempt_count": _is(LOGIN_FAILED),
         "login_success_count": _is(LOGIN_SUCCESS),
         "cmd_count": _is(COMMAND_INPUT),
-        "unique_username_count": non_empty("username").cast("long"),
-        "unique_password_count": non_empty("password").cast("long"),
+        "unique_username_count": username,
+        "unique_password_count": password,
     }
 
 
+def with_first_tries(events: DataFrame) -> DataFrame:
+    """Adds ``new_username`` and ``new_password``: 1 where a session tries that text for the first time.
+
+    First tries are found by an aggregate per (session, text) and joined back by ``seq``,
+    so a session with very many events is spread over many tasks.
+    """
+    tries = [
+        events.where(non_empty(c)).groupBy(key_or_empty("session").alias("s"), c).agg(F.min("seq").alias("seq")).select(
+            "seq", *[F.lit(int(c == n)).alias(f"new_{n}") for n in ("username", "password")]
+        )
+        for c in ("username", "password")
+    ]
+    names = ("new_username", "new_password")
+    first = tries[0].unionByName(tries[1]).groupBy("seq").agg(*[F.sum(n).alias(n) for n in names])
+    return events.join(first, "seq", "left").select(
+        *[events[c] for c in events.columns], *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names]
+    )
+
+
 def ip_counters(session_first: Column) -> dict[str, Column]:
     """Per-event contributions to the IP counters; ``session_first`` marks a session's first event."""
     return {
@@ -129,19 +154,24 @@ def ip_bucket_totals(events: DataFrame, bucket_rows: int) -> DataFrame:
 
 
 def running_session_features(
-    events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS
+    events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, distinct_credentials: bool = False
 ) -> DataFrame:
     """Running session counters on every event; null and empty session are one key."""
-    return running_counts(events, key_or_empty("session"), session_counters(), bucket_rows=bucket_rows)
+    counters = session_counters(distinct_credentials)
+    rows = with_first_tries(events) if distinct_credentials else events
+    counted = running_counts(rows, key_or_empty("session"), counters, bucket_rows=bucket_rows)
+    return counted.select(*events.columns, *counters)
 
 
-def running_features(events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def running_features(
+    events: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, distinct_credentials: bool = False
+) -> DataFrame:
     """Running session and IP counters on every event.
 
     The IP's session count counts events that were their session's first, so
     it follows the session counters of the same events.
     """
-    with_session = running_session_features(events, bucket_rows)
+    with_session = running_session_features(events, bucket_rows, distinct_credentials)
     first = F.col("session_event_count") == F.lit(1)
     totals = ip_bucket_totals(events, bucket_rows)
     return running_counts(

@@ -42,7 +42,10 @@ def serving_values(df: DataFrame) -> DataFrame:
 
 
 def serving_features(
-    events: DataFrame, classes: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS
+    events: DataFrame,
+    classes: DataFrame,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    distinct_credentials: bool = False,
 ) -> DataFrame:
     """Every event with running counters, defaults, encoded protocol and its cast error.
 
@@ -51,7 +54,7 @@ def serving_features(
     """
     # Values come first, so the counters' shuffles carry flags instead of raw text
     # that the caller does not select.
-    counted = running_features(serving_values(events), bucket_rows)
+    counted = running_features(serving_values(events), bucket_rows, distinct_credentials)
     return encode(counted, classes, F.col("protocol_value"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarpit.functions import format_metric, grade_latency, grade_metric, is_anomaly, pair_label, ratio_half_even
 from tarpit.operators import latency as L
 from tarpit.operators import metrics as M
-from tarpit.operators.common import attach_totals, rows_from_structs, top_n
+from tarpit.operators.common import attach_totals, require_columns, rows_from_structs, top_n
 from tarpit.plans import sql_parts as S
 from tarpit.schema import ANOMALY, NORMAL
 from tarpit.session import run_folder
@@ -22,6 +22,8 @@ from tarpit.sources.tables import read_table
 
 # Offline metric rows of the bundle, by our model name.
 OFFLINE_MODEL = {"knn": "knn", "lr": "logistic_regression"}
+#: What an evaluation needs of a result table.
+EVALUATED_COLUMNS = ("id", "label_knn", "label_lr", "ground_truth", "latency_ms", "latency_knn_ms", "latency_lr_ms")
 OFFLINE_FIELDS = {"accuracy": "accuracy", "precision": "precision", "recall": "recall", "f1": "f1_score"}
 
 
@@ -546,7 +548,7 @@ def evaluate_results(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, "evaluation")
     # The reports each read a few columns of the results; Parquet column pruning
     # makes those re-reads cheaper than caching every column of a large table.
-    res = results(spark, data_dir)
+    res = require_columns(results(spark, data_dir), EVALUATED_COLUMNS, "scored_results")
     counts = M.confusion_counts(res).cache()
     try:
         metrics = M.binary_metrics(counts)

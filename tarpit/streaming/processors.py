@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 CONTRIBUTION_PREFIX = "add_"
 
@@ -43,3 +43,40 @@ class RunningSums(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class DistinctSoFar(StatefulProcessor):
+    """Replaces each text column of ``counts`` by how many different values its key has had so far.
+
+    ``counts`` maps text columns to the names of their counts. Null and empty text are no
+    values. State holds a key's values and their number.
+    """
+
+    def __init__(self, counts: dict[str, str], order_col: str = "seq") -> None:
+        self.counts = dict(counts)
+        self.order_col = order_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        value, known = StructType([StructField("value", StringType())]), StructType([StructField("known", BooleanType())])
+        self.known = {c: handle.getMapState(f"known_{c}", value, known) for c in self.counts}
+        self.totals = handle.getValueState("totals", StructType([StructField(c, LongType()) for c in self.counts]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        chunks = [c for c in rows if len(c)]
+        if not chunks:
+            return
+        pdf = pd.concat(chunks, ignore_index=True).sort_values(self.order_col, kind="stable", ignore_index=True)
+        totals = list(self.totals.get()) if self.totals.exists() else [0] * len(self.counts)
+        for i, (column, count) in enumerate(self.counts.items()):
+            text = pdf.pop(column)
+            firsts = text[text.notna() & (text != "")].drop_duplicates()
+            new = [at for at, value in firsts.items() if not self.known[column].containsKey((value,))]
+            for value in firsts[new]:
+                self.known[column].updateValue((value,), (True,))
+            pdf[count] = pdf.index.isin(new).cumsum() + int(totals[i])
+            totals[i] += len(new)
+        self.totals.update(tuple(int(t) for t in totals))
+        yield pdf
+
+    def close(self) -> None:
+        pass
