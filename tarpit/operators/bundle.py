@@ -7,11 +7,13 @@ logistic margin then run inside generated code with no join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tarpit.sources.tables import path_exists, read_table, table_path
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -23,7 +25,7 @@ class Bundle:
     lr_threshold: float = 0.5
     best_k: int = 5
     knn_threshold: float = 0.5
-    extra: dict = field(default_factory=dict)
+    feature_mode: str = "totals"
 
     def scaled(self) -> list[Column]:
         """(x - mean) / scale per feature, in bundle order, named by the feature."""
@@ -60,21 +62,35 @@ def load_bundle(manifest: DataFrame, offline_metrics: DataFrame | None = None) -
     Fails when the metrics lack one of the two models or list it more than once.
     """
     feats, means, scales, coefs = read_manifest(manifest)
-    intercept, lr_t, best_k, knn_t = 0.0, 0.5, 5, 0.5
+    intercept, lr_t, best_k, knn_t, mode = 0.0, 0.5, 5, 0.5, "totals"
     if offline_metrics is not None:
         knn, logistic = (_model_row(offline_metrics, name) for name in ("knn", "logistic_regression"))
         intercept, lr_t = float(logistic["intercept"] or 0.0), float(logistic["threshold"])
         best_k, knn_t = int(knn["best_k"]), float(knn["threshold"])
-    return Bundle(feats, means, scales, coefs, intercept, lr_t, best_k, knn_t)
+        mode = knn["feature_mode"] if "feature_mode" in offline_metrics.columns else mode
+    return Bundle(feats, means, scales, coefs, intercept, lr_t, best_k, knn_t, mode)
+
+
+def open_bundle(spark: SparkSession, path: str) -> tuple[Bundle, DataFrame]:
+    """A saved bundle and its kNN training vectors; fails with the names of absent parts."""
+    parts = ("feature_manifest", "offline_metrics", "protocol_classes", "knn_training_set")
+    missing = [name for name in parts if not path_exists(spark, table_path(path, name))]
+    if missing:
+        raise ValueError(f"the bundle in {path} is incomplete: it lacks {', '.join(missing)}")
+    manifest, metrics, _, vectors = (read_table(spark, path, name) for name in parts)
+    return load_bundle(manifest, metrics), vectors
 
 
 def save_bundle(spark: SparkSession, b: Bundle, path: str) -> None:
     """Writes the manifest and metrics tables that ``load_bundle`` takes, into a new folder."""
     manifest = [(i + 1, *row) for i, row in enumerate(zip(b.features, b.means, b.scales, b.coefficients, strict=True))]
-    models = [("knn", b.best_k, b.knn_threshold, None), ("logistic_regression", None, b.lr_threshold, b.intercept)]
+    models = [
+        ("knn", b.best_k, b.knn_threshold, None, b.feature_mode),
+        ("logistic_regression", None, b.lr_threshold, b.intercept, b.feature_mode),
+    ]
     for name, rows, schema in (
         ("feature_manifest", manifest, "position int, feature string, scaler_mean double, scaler_scale double, lr_coef double"),
-        ("offline_metrics", models, "model string, best_k int, threshold double, intercept double"),
+        ("offline_metrics", models, "model string, best_k int, threshold double, intercept double, feature_mode string"),
     ):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
 
