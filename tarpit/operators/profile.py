@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarpit.functions import parse_number, parse_port, ratio_half_even, trim_space, utc_date, utc_hour
+from tarpit.functions import parse_number, parse_port, ratio_half_even, utc_date, utc_hour
 from tarpit.operators.common import attach_totals, rows_from_structs, top_n
 from tarpit.operators.quantiles import quantile_table
 
@@ -326,7 +326,6 @@ __all__ = [
     "login_events",
     "missing_values",
     "top_values",
-    "trim_space",
     "value_counts",
     "value_counts_with_total",
 ]
