@@ -27,9 +27,9 @@ LOG_BATCH = -1
 def distinct_events(events: DataFrame, source: str, id_col: str) -> DataFrame:
     """One row per different event, with its smallest id, its UTC date and its digest."""
     exact = [F.unix_micros(c).alias(c) if c == "event_time" else F.col(c) for c in FIELDS]
-    keyed = events.select(F.col(id_col).alias("source_id"), *FIELDS, F.sha2(F.to_json(F.struct(*exact)), 256).alias("digest"))
-    first = keyed.groupBy("digest").agg(F.min("source_id").alias("source_id"))
-    return keyed.join(first, ["digest", "source_id"], "left_semi").select(
+    digest = F.sha2(F.to_json(F.struct(*exact)), 256).alias("digest")
+    first = events.groupBy(digest).agg(F.min(F.struct(F.col(id_col).alias("source_id"), *FIELDS)).alias("event"))
+    return first.select("event.*", "digest").select(
         F.lit(source).alias("source"), "source_id", utc_date("event_time").alias("event_date"), *FIELDS, "digest"
     )
 
@@ -48,11 +48,12 @@ def archive_events(
         archive.write(distinct_events(log, "log", "seq"), LOG_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = distinct_events(FD.parse(batch).where("__valid"), "feed", "line_id")
+        events = distinct_events(FD.parse(batch).where("__valid"), "feed", "line_id").persist()
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         same_dates = F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull()
         known = archive.before(batch_id).where(same_dates).select("digest")
         archive.write(events.join(known, "digest", "left_anti"), batch_id)
+        events.unpersist()
         rejected.write(batch.where(FD.document(F.col("payload")).isNull()), batch_id)
 
     q = run(feed_stream(spark, feed_source, max_files_per_trigger), handle, f"{out_dir}/_checkpoint/archive")
