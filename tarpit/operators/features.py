@@ -81,14 +81,13 @@ def ip_counters(session_first: Column) -> dict[str, Column]:
 
 
 def seq_bucket_rows(df: DataFrame, order_col: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> int:
-    """Bucket width such that the number of buckets stays below ``MAX_BUCKETS``.
+    """Bucket width that cuts the bulk of the order values into at most ``MAX_BUCKETS``.
 
-    Reads only the min and max of the order column.
+    The outermost hundredths on both sides do not count, so a few stray values cannot
+    widen the buckets until one holds nearly all rows.
     """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return bucket_rows
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    bounds = df.approxQuantile(order_col, [0.01, 0.99], 0.001)
+    span = int(bounds[1] - bounds[0]) + 1 if bounds else 1
     return max(bucket_rows, math.ceil(span / MAX_BUCKETS))
 
 
@@ -222,22 +221,42 @@ def dense_ordinal(
 
     Avoids a one-partition window: rows are numbered inside arrival-order
     buckets and each bucket is offset by the sizes of the buckets before it.
-    The bucket table has at most ``MAX_BUCKETS`` rows, so it is broadcast.
     """
     width = bucket_rows or seq_bucket_rows(df, order_col)
-    x = df.withColumn("__b", F.floor(F.col(order_col) / F.lit(width)))
-    sizes = x.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__b",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__off"),
-    )
+    x = df.withColumn("__b", _bucket(order_col, width))
     numbered = x.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(order_col)))
-    joined = numbered.join(F.broadcast(offsets), "__b")
+    joined = numbered.join(_bucket_offsets(x), "__b")
     return joined.select(*df.columns, (F.col("__off") + F.col("__r")).cast("long").alias(out))
 
 
+def _bucket_offsets(bucketed: DataFrame) -> DataFrame:
+    """(__b, __n, __off): rows of each bucket and of all buckets before it."""
+    sizes = bucketed.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("__b", "__n", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+
+
+def page(
+    df: DataFrame, skip: int, limit: int, order_col: str = "seq", out: str = "ordinal", bucket_rows: int | None = None
+) -> DataFrame:
+    """The rows whose position by a unique order column lies in ``skip + 1 .. skip + limit``.
+
+    Bucket sizes tell which order values the page can hold; only those rows are read and numbered.
+    """
+    width = bucket_rows or seq_bucket_rows(df, order_col)
+    offsets = _bucket_offsets(df.select(_bucket(order_col, width).alias("__b")))
+    touched = offsets.where((F.col("__off") < skip + limit) & (F.col("__off") + F.col("__n") > skip)).agg(
+        F.min("__b").alias("first"), F.max("__b").alias("last"), F.min("__off").alias("before")
+    ).first()
+    if touched["first"] is None:
+        return df.where(F.lit(False)).withColumn(out, F.lit(0).cast("long"))
+    near = df.where(F.col(order_col).between(touched["first"] * width, (touched["last"] + 1) * width - 1))
+    position = F.col(out) + F.lit(touched["before"])
+    return dense_ordinal(near, order_col, out, width).withColumn(out, position).where(
+        (F.col(out) > skip) & (F.col(out) <= skip + limit)
+    )
+
+
 def count_window_id(ordinal: Column, size: int) -> Column:
     """Tumbling count window of ``size`` events, numbered from 1."""
     return (F.floor((ordinal - F.lit(1)) / F.lit(size)) + F.lit(1)).cast("long")

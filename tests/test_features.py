@@ -88,6 +88,21 @@ def test_dense_ordinal_small_buckets(spark):
     assert [r.ordinal for r in out] == list(range(1, 1001))
 
 
+@pytest.mark.parametrize("skip,limit", [(0, 10), (95, 40), (990, 50), (1001, 5), (3, 0)])
+def test_page_reads_its_part_of_the_log(spark, skip, limit):
+    """Positions count across gaps, and one stray value far away is the last row."""
+    df = spark.range(0, 1000).select((F.col("id") * 7 + 3).alias("seq")).union(spark.sql("select 1L << 60"))
+    want = [i * 7 + 3 for i in range(1000)] + [1 << 60]
+    got = FT.page(df, skip, limit, bucket_rows=64).orderBy("ordinal").collect()
+    assert [(r.ordinal, r.seq) for r in got] == list(enumerate(want, 1))[skip : skip + limit]
+
+
+def test_stray_order_values_do_not_widen_buckets(spark):
+    df = spark.range(0, 1000).select(F.col("id").alias("seq")).union(spark.sql("select 1L << 60"))
+    assert FT.seq_bucket_rows(df, bucket_rows=16) == 16
+    assert FT.seq_bucket_rows(df.where("seq < 0")) == FT.DEFAULT_BUCKET_ROWS
+
+
 def test_running_counts_small_buckets_match_window(spark, sf_small):
     from tarpit.sources.tables import read_raw_events
 
