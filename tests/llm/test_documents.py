@@ -126,6 +126,23 @@ def test_later_line_runs_go(docs, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_long_lines_go_from_texts_of_any_length(spark):
+    rng = random.Random(7)
+    long, half, other = (" ".join(prose(rng, n)) for n in (40, 20, 20))
+    texts = [f"{long}\nnew", f"{half}\n{other}\nshort", long, f"own\n{long}\nshort", f"{half}\n{other}", f"{other}\nshort", f"{long}\nnew\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.kept) for r in drop_repeated_lines(docs).select("row.doc_id", "n_removed", "kept").collect()}
+    assert found == {
+        0: (0, texts[0]),
+        1: (0, texts[1]),
+        2: (1, ""),
+        3: (1, "own\nshort"),
+        4: (2, ""),
+        5: (0, texts[5]),
+        6: (3, ""),
+    }
+
+
 def test_contamination_is_exact(spark, docs, documents, nothing):
     words = documents[3][1].split()
     items = spark.createDataFrame(
