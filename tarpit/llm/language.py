@@ -5,9 +5,11 @@ from all labelled texts; lower orders count in how many contexts a string follow
 models of all languages share sorted arrays of hashed strings, so one binary search per
 character serves them all. The language with the lowest cross-entropy per character wins.
 
-A text is rejected when the winner explains it worse than plain letter frequencies do, by
-more than all but ``STRICTNESS`` of labelled texts that were kept out of the counts. The
-entropy of short texts scatters, so they get an allowance that shrinks with their length.
+A text's excess is how much worse than plain letter frequencies the winner explains it;
+texts in a learned language lie well below zero. A text is rejected when its excess is above
+that of all but ``STRICTNESS`` of labelled texts that were kept out of the counts. The
+entropy of short texts scatters, so each text is held against beginnings of those texts that
+are about as long as it is.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,11 @@ ORDER = 4
 #: model has at most its inverse of entries per language and order.
 RAREST = 1e-5
 STRICTNESS = 0.001
-#: Allowance in nats per character for a text of one character; it falls with the root.
-ALLOWANCE = 6.0
+#: Rejection is calibrated on beginnings of 1, 2, 4, ... characters, so many lengths in all.
+#: Beyond the last, texts differ by what they say and hardly by their length.
+LENGTHS = 11
+#: Texts that a length must have for a bound of its own.
+FEWEST = 3
 UNKNOWN = "und"
 
 _BITS = 12
@@ -44,7 +50,8 @@ _HELD = 2_000_000
 @dataclass
 class Models:
     """``keys[k]`` and ``values[k]``: strings of ``k + 1`` characters and their log
-    probability in each language; ``contexts`` and ``backoffs`` likewise."""
+    probability in each language; ``contexts`` and ``backoffs`` likewise. ``bounds[i, k]``
+    is the highest excess that language ``i`` accepts from ``2**k`` characters on."""
 
     languages: list[str]
     keys: list[np.ndarray]
@@ -163,13 +170,64 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
             shorter = F.col("string").bitwiseAND((1 << _BITS * (order - 1)) - 1)
             level = stored(level.groupBy("lang", shorter.alias("string")).agg(F.count("*").alias("n")), folder, f"strings_{order - 1}")
     models = _assemble(tables, letters)
-    scored = predict(rows.where(tenth), models, text_col="text").where("lang = row.lang")
-    bounds = scored.groupBy("lang").agg(F.percentile_approx("excess", 1 - STRICTNESS, 10_000).alias("bound")).collect()
-    for row in bounds:
-        models.bounds[models.languages.index(row["lang"])] = max(0.0, row["bound"])
+    models.bounds = _bounds(rows.where(tenth), models)
     return models
 
 
+def _bounds(rows: DataFrame, models: Models) -> np.ndarray:
+    """The highest accepted excess by language and length, from labelled texts not counted.
+
+    Texts whose label is not the language found are left out, as labels can be wrong.
+    """
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            strings, first = _strings(part.column("text"))
+            right = np.array(_judge(part.column("text"), models)[0].to_pylist()) == np.array(part.column("lang").to_pylist())
+            sums = np.zeros((len(strings) + 1, len(models.languages)))
+            np.cumsum(models.log_probabilities(strings), axis=0, dtype=np.float64, out=sums[1:])
+            plain = np.concatenate(([0], np.cumsum(models.letters[strings & _EDGE])))
+            for k in range(LENGTHS):
+                start = first[:-1][right & (np.diff(first) >= 1 << k)]
+                end = start + (1 << k)
+                gain = sums[end] - sums[start]
+                excess = (plain[end] - plain[start] - gain.max(axis=1)) / (1 << k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gain.argmax(axis=1), pa.int64()), pa.array(np.full(len(start), k)), pa.array(excess)], names=["language", "length", "excess"]
+                )
+
+    bounds = np.full((len(models.languages), LENGTHS), np.nan)
+    if not models.languages:
+        return bounds
+    found = rows.mapInArrow(beginnings, "language long, length long, excess double").groupBy("language", "length")
+    for row in found.agg(
+        F.percentile_approx("excess", 1 - STRICTNESS, 10_000).alias("bound"),
+        F.count("*").alias("n"), F.avg("excess").alias("mean"), F.stddev("excess").alias("spread"),
+    ).where(F.col("n") >= FEWEST).collect():
+        few = row["n"] * STRICTNESS < 1
+        bounds[row["language"], row["length"]] = max(row["bound"], row["mean"] + _reach(row["n"]) * row["spread"]) if few else row["bound"]
+    # Between two lengths the looser bound counts.
+    bounds[:, :-1] = np.where(np.isnan(bounds[:, :-1]), np.nan, np.fmax(bounds[:, :-1], bounds[:, 1:]))
+    # Scatter falls with length. Only the first few characters are easier to foresee than later ones.
+    bounds[:, 4:] = np.fmin.accumulate(bounds[:, 4:], axis=1)
+    # Where a language has too few texts, the loosest bound of the others holds, then that of shorter texts.
+    bounds = np.where(np.isnan(bounds), np.fmax.reduce(bounds, axis=0), bounds)
+    for k in range(1, LENGTHS):
+        bounds[:, k] = np.where(np.isnan(bounds[:, k]), bounds[:, k - 1], bounds[:, k])
+    return np.nan_to_num(bounds, nan=0.0)
+
+
+def _reach(n: int) -> float:
+    """Standard deviations above the mean of ``n`` texts that a further one exceeds with
+    probability ``STRICTNESS``: Student's t, by its expansion around the normal distribution.
+
+    Too few texts cannot show so rare a value themselves.
+    """
+    z, free = NormalDist().inv_cdf(1 - STRICTNESS), n - 1
+    t = z + (z**3 + z) / (4 * free) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * free**2)
+    return t * (1 + 1 / n) ** 0.5
+
+
 def _smoothed(level: DataFrame, order: int) -> tuple:
     """Discounted probabilities of frequent strings and the weight each context leaves over."""
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
@@ -201,7 +259,7 @@ def _assemble(tables: dict[int, tuple], letters) -> Models:
 
     background = np.full(1 << _BITS, 1.0)
     background[letters["letter"].to_numpy(dtype=np.int64)] += letters["n"].to_numpy(dtype=np.float64)
-    models = Models(languages, [], [], [], [], np.log(background / background.sum()), np.zeros(len(languages)))
+    models = Models(languages, [], [], [], [], np.log(background / background.sum()), np.zeros((len(languages), LENGTHS)))
     for order in range(1, ORDER + 1):
         strings, left = tables[order]
         contexts, weights = matrix(left, 1.0)
@@ -248,9 +306,9 @@ def _judge(texts: pa.Array, models: Models) -> list[pa.Array]:
         behind = entropy - entropy.min(axis=1, keepdims=True)
         score[some] = 1 / np.exp(-behind * np.sqrt(sizes)[:, None]).sum(axis=1)
         excess[some] = entropy.min(axis=1) - plain
-        allowed[some] = ALLOWANCE / np.sqrt(sizes)
+        allowed[some] = models.bounds[best[some], np.minimum(np.log2(sizes).astype(int), LENGTHS - 1)]
     names = np.array([*models.languages, UNKNOWN], dtype=object)
-    rejected = (best < 0) | (excess > np.append(models.bounds, 0)[best] + allowed)
+    rejected = (best < 0) | (excess > allowed)
     return [pa.array(names[best], pa.string()), pa.array(score), pa.array(excess, from_pandas=True), pa.array(rejected)]
 
 

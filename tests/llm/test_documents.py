@@ -202,6 +202,27 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert predict(odd, empty).where("lang <> 'und'").count() == 0
 
 
+def test_language_that_was_left_out_is_rejected(spark):
+    """Made up for the test: "cc" was never learned, but most of its words could be "aa"."""
+    rng = random.Random(4)
+    syllables = [a + b for a in "bdfgklmn" for b in "aeiou"]
+    foreign = {"aa": 0, "bb": 1, "cc": 0.1}
+
+    def word(lang):
+        spoken = syllables[20:] if rng.random() < foreign[lang] else syllables[:20]
+        return "".join(rng.choices(spoken, k=rng.randint(1, 3)))
+
+    rows = [(" ".join(word(lang) for _ in range(rng.choice([8, 200, 400]))), lang) for lang in sorted(foreign) * 500]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    models = fit(texts.where("lang <> 'cc' and crc32(text) % 5 <> 0"))
+    found = predict(texts.where("lang = 'cc' or crc32(text) % 5 = 0"), models).collect()
+    known = [r.rejected for r in found if r.row.lang != "cc"]
+    assert sum(known) <= 0.03 * len(known)
+    unknown = [r for r in found if r.row.lang == "cc" and len(r.row.text) > 200]
+    assert sum(r.excess < 0 for r in unknown) >= 0.9 * len(unknown)
+    assert sum(r.rejected for r in unknown) >= 0.97 * len(unknown)
+
+
 def test_digest_of_kept_words(spark, sf_small):
     from tarpit.llm.substrings import corpus_without_repeats
 
