@@ -1,9 +1,8 @@
 """Near-duplicate documents: all pairs with a high Jaccard similarity of word shingles.
 
-Method: a MinHash LSH forest. Each tree hashes a document to a path of minimum hashes;
-two documents meet in a tree when their paths share a prefix. Matching starts with whole
-paths and shortens the prefix level by level until pairs at the threshold are found with
-the target recall. Documents that meet are then compared exactly.
+Method: MinHash with banding. Each band hashes a document to a few minimum hashes; two
+documents meet when they agree on a whole band. Bands are as long as the target recall at
+the threshold allows. Documents that meet are then compared exactly.
 """
 
 from __future__ import annotations
