@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.llm.text import slices
-from tarpit.llm.tokens import byte_vocabulary, pieces_of, vocabulary_file
+from tarpit.llm.tokens import Runs, blocks, byte_vocabulary, vocabulary_file
 from tarpit.sources.tables import read_table
 
 #: Sequence ids of one bucket are a range of this size.
@@ -36,7 +36,7 @@ def sequences(
 
     Null and empty texts are the end id alone. Repeated rows and null ids are documents
     like any other. An empty table gives an empty result. Nothing is shuffled: a text is
-    tokenised where it is read, in pieces, whatever its length.
+    tokenised where it is read, long ones block by block.
     """
     if longest not in (1 << bit for bit in range(16)):
         raise ValueError(f"longest must be a power of two up to 2**15, not {longest}")
@@ -46,9 +46,9 @@ def sequences(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_vocabulary(vocabulary, specials=True)
         for part in (part for batch in batches for part in slices(batch, "text")):
-            pieces = pieces_of(part.column("text"))
-            tokens = tokenizer.encode(pieces.distinct).take(pieces.texts.values)
-            ends = tokens.first[pieces.texts.first[1:]]
+            texts = [[i for block in blocks(text or "") for i in tokenizer.encode_text(block)] for text in part.column("text").to_pylist()]
+            tokens = Runs.of(texts)
+            ends = tokens.first[1:]
             ids = np.insert(tokens.values, ends, end_id).astype("<u4")
             sizes = np.diff(ends, prepend=0) + 1
             counts = np.where(powers == longest, sizes[:, None] // longest, sizes[:, None] // powers % 2)

@@ -106,8 +106,8 @@ def words_of(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(starts, cuts).astype(np.int64))
 
 
-def slices(batch: pa.RecordBatch, column: str, field: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch where its texts add up to ``SLICE_BYTES``; at least one row each.
+def slices(batch: pa.RecordBatch, column: str, field: str | None = None, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch where its texts add up to ``size`` bytes; at least one row each.
 
     The texts are a column, or a field of a struct column.
     """
@@ -115,7 +115,7 @@ def slices(batch: pa.RecordBatch, column: str, field: str | None = None) -> Iter
     lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start, total = 0, 0
     for i, n in enumerate(lengths.tolist()):
-        if i > start and total + n > SLICE_BYTES:
+        if i > start and total + n > size:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += n

@@ -7,15 +7,27 @@ after another. Most pieces are common words, so a slice of text holds few distin
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+#: How byte-level vocabularies split text into words before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+#: Pieces encoded as one text.
+STRUNG = 64
+
+_LONG_RUN = 10_000
+_RUN = re.compile(rf"\s{{{_LONG_RUN}}}")
+_STEP = re.compile("[!-~] [^ ]")
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """Content of a vocabulary file, read once on the driver and shipped with the tasks.
@@ -51,7 +63,7 @@ class Runs:
 class Pieces:
     """Texts as numbers of distinct pieces: text ``i`` is ``texts`` item ``i``."""
 
-    distinct: list[str]
+    distinct: pa.LargeStringArray
     texts: Runs
 
 
@@ -66,15 +78,12 @@ def pieces_of(texts: pa.Array) -> Pieces:
     bounds = np.frombuffer(ends_buffer, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, dtype=np.int64)
     size = int(bounds[-1] - bounds[0])
     if not size:
-        return Pieces([], Runs(np.empty(0, dtype=np.int64), np.zeros(len(texts) + 1, dtype=np.int64)))
+        return Pieces(pa.array([], pa.large_string()), Runs(np.empty(0, dtype=np.int64), np.zeros(len(texts) + 1, dtype=np.int64)))
     data = np.frombuffer(data_buffer, dtype=np.uint8, count=size, offset=int(bounds[0]))
     bounds = bounds - bounds[0]
-    visible = (data > 0x20) & (data < 0x7F)
-    # Characters of two bytes are visible from U+00C0 on.
-    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     space = data == 0x20
     cut = np.zeros(size, dtype=bool)
-    cut[1:] = space[1:] & visible[:-1]
+    cut[1:] = space[1:] & _visible(data)[:-1]
     cut[:-1] &= ~space[1:]
     filled = np.diff(bounds) > 0
     cut[bounds[1:][filled] - 1] = False
@@ -82,7 +91,23 @@ def pieces_of(texts: pa.Array) -> Pieces:
     starts = np.flatnonzero(cut)
     offsets = pa.py_buffer(np.append(starts, size))
     pieces = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
-    return Pieces(pieces.dictionary.to_pylist(), Runs(pieces.indices.to_numpy(), np.searchsorted(starts, bounds)))
+    return Pieces(pieces.dictionary, Runs(pieces.indices.to_numpy(), np.searchsorted(starts, bounds)))
+
+
+def _visible(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a visible character; those of two bytes are visible from U+00C0 on,
+    and those of three or more count as hidden, since some are white space."""
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return visible
+
+
+def _contents(pieces: pa.LargeStringArray) -> Runs:
+    """The bytes of strings that own their buffers."""
+    _, offsets, data = pieces.buffers()
+    if not len(pieces) or data is None:
+        return Runs(np.empty(0, dtype=np.uint8), np.zeros(len(pieces) + 1, dtype=np.int64))
+    return Runs(np.frombuffer(data, dtype=np.uint8), np.frombuffer(offsets, dtype=np.int64, count=len(pieces) + 1))
 
 
 class Vocabulary:
@@ -90,34 +115,95 @@ class Vocabulary:
 
     token_bytes: list[bytes]
 
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def encode(self, pieces: pa.LargeStringArray) -> Runs:
+        """Ids of pieces that all start with a space.
+
+        Pieces are strung together where a token can't reach across, since a few longer
+        texts take less time than many words; the tokens' sizes tell the pieces apart.
+        """
+        texts = _contents(pieces)
+        ends = texts.first[1:]
+        last = ~_visible(texts.values)[ends - 1] | (np.arange(len(pieces)) % STRUNG == STRUNG - 1)
+        last[-1:] = True
+        offsets = pa.py_buffer(np.append(0, ends[last]))
+        strings = pa.LargeStringArray.from_buffers(int(last.sum()), offsets, pa.py_buffer(texts.values))
+        tokens = Runs.of(self.encode_all(strings.to_pylist()))
+        reached = np.append(0, np.cumsum(self.token_sizes[tokens.values]))
+        if not np.array_equal(reached[tokens.first[1:]], ends[last]):
+            return Runs.of(self.encode_all(pieces.to_pylist()))
+        return Runs(tokens.values, np.searchsorted(reached, texts.first))
+
+    @cached_property
+    def spelled(self) -> Runs:
+        """The bytes of every id."""
+        table = Runs.of(self.token_bytes)
+        return Runs(table.values.astype(np.uint8), table.first)
+
     @cached_property
     def token_sizes(self) -> np.ndarray:
-        return np.array([len(token) for token in self.token_bytes], dtype=np.int64)
+        return np.diff(self.spelled.first)
+
+    def unchanged(self, pieces: pa.LargeStringArray, tokens: Runs) -> np.ndarray:
+        """Which pieces their tokens spell byte for byte."""
+        texts = _contents(pieces)
+        bytes_of = self.spelled.take(tokens.values)
+        made = Runs(bytes_of.values, bytes_of.first[tokens.first])
+        same = np.diff(made.first) == np.diff(texts.first)
+        at = np.flatnonzero(same)
+        made, texts = made.take(at), texts.take(at)
+        wrong = np.append(0, np.cumsum(made.values != texts.values))
+        same[at] = np.diff(wrong[made.first]) == 0
+        return same
 
 
 class ByteVocabulary(Vocabulary):
-    """Byte-level BPE of the tokenizers library; ``specials`` lets special tokens' strings
-    inside texts become these tokens instead of plain text."""
+    """Byte-level BPE as a file of the tokenizers library; ``specials`` lets special tokens'
+    strings inside texts become these tokens instead of plain text.
+
+    Where ids follow the order of merges, tiktoken gives the same ids several times faster.
+    Special tokens and very long runs of white space, which it can't take, go the plain way.
+    """
 
     def __init__(self, content: bytes, specials: bool = False):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content.decode())
         self._tokenizer.encode_special_tokens = not specials
-
-    def encode(self, pieces: list[str]) -> Runs:
-        return Runs.of([e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._marks = [token.content for token in added.values()] if specials else []
+        ranks = {token: i for i, token in enumerate(self.token_bytes) if i not in added}
+        merged = [ranks[self._spelled("".join(pair))] for pair in json.loads(content)["model"]["merges"]]
+        ordered = all(a < b for a, b in pairwise(merged))
+        self._fast = Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}) if ordered else None
+
+    def encode_text(self, text: str) -> list[int]:
+        if self._fast and not any(mark in text for mark in self._marks) and not (len(text) > _LONG_RUN and _RUN.search(text)):
+            return self._fast.encode_ordinary(text)
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        plain = self._fast and not self._marks and max(map(len, texts), default=0) <= _LONG_RUN
+        return list(map(self._fast.encode_ordinary if plain else self.encode_text, texts))
 
     @cached_property
-    def token_bytes(self) -> list[bytes]:
+    def _letters(self) -> dict[str, int]:
         """Entries spell bytes as characters: printable Latin-1 ones stand for themselves,
         the others for code points from 256 on, in order."""
         plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         rest = sorted(set(range(256)) - plain)
-        spelled = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-        size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        return [bytes(spelled[c] for c in self._tokenizer.id_to_token(i)) for i in range(size)]
+        return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+    def _spelled(self, entry: str) -> bytes:
+        return bytes(map(self._letters.__getitem__, entry))
+
+    @cached_property
+    def token_bytes(self) -> list[bytes]:
+        return [self._spelled(self._tokenizer.id_to_token(i)) for i in range(self._tokenizer.get_vocab_size(with_added_tokens=True))]
 
 
 class PieceVocabulary(Vocabulary):
@@ -128,9 +214,9 @@ class PieceVocabulary(Vocabulary):
 
         self._processor = SentencePieceProcessor(model_proto=content)
 
-    def encode(self, pieces: list[str]) -> Runs:
-        """Ids of pieces that all start with a space, which the library adds back."""
-        return Runs.of(self._processor.encode([piece[1:] for piece in pieces], num_threads=1))
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Ids of texts that all start with a space, which the library adds back."""
+        return self._processor.encode([text[1:] for text in texts], num_threads=1)
 
     @cached_property
     def token_bytes(self) -> list[bytes]:
@@ -141,6 +227,19 @@ class PieceVocabulary(Vocabulary):
         return [spelled(i) for i in range(self._processor.vocab_size())]
 
 
+def blocks(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """A text in parts that are tokenised one by one with the same result.
+
+    Parts end after a visible character that a single space follows; a text without any
+    is one part.
+    """
+    start = 0
+    while len(text) - start > size and (cut := _STEP.search(text, start + size)):
+        yield text[start : cut.start() + 1]
+        start = cut.start() + 1
+    yield text[start:]
+
+
 @lru_cache(maxsize=4)
 def byte_vocabulary(content: bytes, specials: bool = False) -> ByteVocabulary:
     """One copy per Python worker, whatever the number of tasks it runs."""
