@@ -29,6 +29,8 @@ from tarpit.llm.text import mixed, slices
 from tarpit.llm.tokens import Runs, byte_vocabulary, piece_vocabulary, pieces_of, vocabulary_file
 from tarpit.sources.tables import read_table
 
+#: Bytes of text aligned at once; the more, the fewer words are met again.
+SLICE = 2 << 20
 #: Pairs are dealt by their first token, so all partners of a token meet in one shard.
 SHARDS = 16
 #: Vectors added up in one task.
@@ -41,50 +43,59 @@ LOOKUP_PAIRS = 1 << 21
 
 @dataclass
 class Aligned:
-    """The texts of a slice as numbers of distinct pieces, and the tokens of these pieces."""
+    """The texts of a slice as numbers of distinct pieces, and the tokens of these pieces.
+
+    ``shared`` are the bytes, counted over all pieces, where tokens of both sides end.
+    """
 
     texts: Runs
     a: Runs
     b: Runs
     ends_a: np.ndarray
     ends_b: np.ndarray
+    shared: np.ndarray
     links: Runs
 
-    def groups(self) -> tuple[list[str], np.ndarray]:
-        """Per piece its groups as text, and their number."""
-        shared = np.intersect1d(self.ends_a, self.ends_b)
-        to_a, to_b = (np.searchsorted(ends, shared, side="right").tolist() for ends in (self.ends_a, self.ends_b))
-        a, b = (list(map(str, tokens.values.tolist())) for tokens in (self.a, self.b))
-        groups = [
-            f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)
-        ]
-        first = np.searchsorted(to_a, self.a.first, side="right")
-        return [";".join(groups[i:j]) for i, j in zip(first[:-1], first[1:])], np.diff(first)
+    def groups(self) -> tuple[pa.Array, np.ndarray]:
+        """Per text its groups spelled out, and per piece their number."""
+        to_a, to_b = (np.append(0, np.searchsorted(ends, self.shared, side="right")) for ends in (self.ends_a, self.ends_b))
+        sides = (_joined(pa.array(side.values).cast(pa.large_string()), to, ",") for side, to in ((self.a, to_a), (self.b, to_b)))
+        groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
+        first = np.searchsorted(to_a, self.a.first)
+        pieces = _joined(groups, first, ";")
+        return _joined(pieces.take(pa.array(self.texts.values)), self.texts.first, ";"), np.diff(first)
+
+
+def _joined(items: pa.Array, first: np.ndarray, mark: str) -> pa.Array:
+    lists = pa.LargeListArray.from_arrays(pa.array(first, pa.int64()), items)
+    return pc.binary_join(lists, pa.scalar(mark, pa.large_string()))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, kind="stable")
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
 def aligned(texts: pa.Array, vocabulary_a: bytes, vocabulary_b: bytes) -> Aligned:
     """Aligns space + text; texts that either vocabulary changes have no pieces."""
     a, b = byte_vocabulary(vocabulary_a), piece_vocabulary(vocabulary_b)
+    texts = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
     pieces = pieces_of(pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type)))
     tokens = [vocabulary.encode(pieces.distinct) for vocabulary in (a, b)]
-    same = np.logical_and(*(_unchanged(pieces.distinct, t, v.token_bytes) for t, v in zip(tokens, (a, b))))
-    good = np.flatnonzero(same)
-    tokens_a, tokens_b = (t.take(good) for t in tokens)
+    same = a.unchanged(pieces.distinct, tokens[0]) & b.unchanged(pieces.distinct, tokens[1])
+    tokens_a, tokens_b = tokens if same.all() else (t.take(np.flatnonzero(same)) for t in tokens)
     ends_a, ends_b = np.cumsum(a.token_sizes[tokens_a.values]), np.cumsum(b.token_sizes[tokens_b.values])
     # Each stretch between neighbouring ends lies in one token of either side: one link.
-    ends = np.union1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+    again = np.append(False, ends[1:] == ends[:-1])[: len(ends)]
+    shared, ends = ends[again], ends[~again]
     pairs = tokens_a.values[np.searchsorted(ends_a, ends)] << 32 | tokens_b.values[np.searchsorted(ends_b, ends)]
     links = Runs(pairs, np.searchsorted(ends, np.append(0, ends_a)[tokens_a.first], side="right"))
     wrong = np.append(0, np.cumsum(~same[pieces.texts.values]))[pieces.texts.first]
     sizes = np.where(np.diff(wrong) > 0, 0, np.diff(pieces.texts.first))
     keep = np.repeat(np.diff(wrong) == 0, np.diff(pieces.texts.first))
     texts_kept = Runs((np.cumsum(same) - 1)[pieces.texts.values[keep]], np.append(0, np.cumsum(sizes)))
-    return Aligned(texts_kept, tokens_a, tokens_b, ends_a, ends_b, links)
-
-
-def _unchanged(pieces: list[str], tokens: Runs, spelled: list[bytes]) -> np.ndarray:
-    ids, first = [spelled[i] for i in tokens.values.tolist()], tokens.first.tolist()
-    return np.array([b"".join(ids[i:j]) == piece.encode() for piece, i, j in zip(pieces, first, first[1:])], dtype=bool)
+    return Aligned(texts_kept, tokens_a, tokens_b, ends_a, ends_b, shared, links)
 
 
 def document_counts(part: Aligned) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +103,9 @@ def document_counts(part: Aligned) -> tuple[np.ndarray, np.ndarray]:
     pairs, index = np.unique(part.links.values, return_inverse=True)
     n = max(1, len(part.a.first) - 1)
     owners = np.repeat(np.arange(len(part.texts.first) - 1), np.diff(part.texts.first))
-    owner, piece = np.divmod(np.unique(owners * n + part.texts.values), n)
+    owner, piece = np.divmod(_distinct(owners * n + part.texts.values), n)
     held = Runs(index, part.links.first).take(piece)
-    once = np.unique(np.repeat(owner, np.diff(held.first)) * max(1, len(pairs)) + held.values)
+    once = _distinct(np.repeat(owner, np.diff(held.first)) * max(1, len(pairs)) + held.values)
     counts = np.bincount(once % max(1, len(pairs)), minlength=len(pairs))
     return pairs[counts > 0], counts[counts > 0]
 
@@ -129,7 +140,7 @@ def _count_pass(vocabulary_a: bytes, vocabulary_b: bytes) -> Callable[[Iterator[
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (np.empty(0, dtype=np.int64),) * 2
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(batch, "text", size=SLICE)):
             new = document_counts(aligned(part.column("text"), vocabulary_a, vocabulary_b))
             held = _added(*(np.concatenate(both) for both in zip(held, new)))
             if len(held[0]) > HELD_PAIRS:
@@ -168,7 +179,7 @@ def count_pairs(docs: DataFrame, text_col: str, vocabulary_a: bytes, vocabulary_
         "counted",
     ).withColumn("part", F.monotonically_increasing_id())
     distinct = _in_rounds(
-        counted.select("shard", "part", F.col("pairs").alias("vector")), lambda t: np.unique(_numbers(t.column("vector"))), folder, "distinct"
+        counted.select("shard", "part", F.col("pairs").alias("vector")), lambda t: _distinct(_numbers(t.column("vector"))), folder, "distinct"
     )
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +331,7 @@ def align_tokens(docs: DataFrame, vocabulary_a: bytes, vocabulary_b: bytes, text
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_pairs = PairTable(lookup.value)
-        for part in (part for batch in batches for part in slices(batch, "row", text_col)):
+        for part in (part for batch in batches for part in slices(batch, "row", text_col, SLICE)):
             found = aligned(part.column("row").field(text_col), vocabulary_a, vocabulary_b)
             counts, best, known = known_pairs.look_up(found.links.values)
             spelled, n_groups = found.groups()
@@ -332,7 +343,6 @@ def align_tokens(docs: DataFrame, vocabulary_a: bytes, vocabulary_b: bytes, text
             def over_links(values: np.ndarray) -> np.ndarray:
                 return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[found.links.first])
 
-            texts = [spelled[i] for i in pieces.tolist()]
             missing = Runs(found.links.values[~known], np.append(0, np.cumsum(over_links(~known)))).take(pieces)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -343,7 +353,7 @@ def align_tokens(docs: DataFrame, vocabulary_a: bytes, vocabulary_b: bytes, text
                     total(np.diff(found.links.first)),
                     total(over_links(best)),
                     total(over_links(counts)),
-                    pa.array([";".join(texts[i:j]) for i, j in zip(first[:-1], first[1:])], pa.string()),
+                    spelled.cast(pa.string()),
                     pa.ListArray.from_arrays(pa.array(missing.first[first], pa.int32()), pa.array(missing.values, pa.int64())),
                 ],
                 names=names,
