@@ -24,6 +24,18 @@ from tarpit.llm.text import slices
 from tarpit.sources.tables import read_table
 
 
+#: Words of 64 bits in the bitmap of documents that lose lines: at most 2 MB, whatever the corpus.
+BITMAP_WORDS = 1 << 17
+
+
+def _word(key: Column) -> Column:
+    return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(BITMAP_WORDS))
+
+
+def _bit(key: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(F.lit(63)).cast("int"))
+
+
 def drop_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3, words: int = 35
 ) -> DataFrame:
@@ -73,7 +85,13 @@ def drop_repeated_lines(
     later = runs.join(first.where("first <> last"), "window").where(F.struct("key", "at") != F.col("first"))
     starts = later.groupBy("key").agg(F.collect_set(F.struct("at", F.size("window").alias("n"))).alias("starts"))
 
-    full = packed(docs, id_col, text_col).select("key", "row").join(stored(starts, folder, "starts"), "key", "left")
+    starts = stored(starts, folder, "starts")
+    marks = starts.groupBy(_word(F.col("key")).alias("word")).agg(F.bit_or(_bit(F.col("key"))).alias("bits"))
+    marked = packed(docs, id_col, text_col).join(F.broadcast(marks), _word(F.col("key")) == F.col("word"), "left")
+    hit = F.coalesce(F.col("bits"), F.lit(0)).bitwiseAND(_bit(F.col("key"))) != 0
+    # Most texts lose nothing, and only those that may lose lines are shuffled.
+    whole = marked.where(~hit).select("row", F.lit(None).cast(starts.schema["starts"].dataType).alias("starts"))
+    full = marked.where(hit).select("key", "row").join(starts, "key", "left").select("row", "starts").unionByName(whole)
     result = T.StructType(
         [full.schema["row"], *(T.StructField(name, T.LongType()) for name in ("n_lines", "n_removed")), T.StructField("kept", T.StringType())]
     )

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tarpit.llm import line_runs
 from tarpit.llm.decontaminate import judged, without_contaminated
 from tarpit.llm.language import UNKNOWN, fit, predict
 from tarpit.llm.line_runs import drop_repeated_lines, new_lines_only
@@ -126,6 +127,29 @@ def test_later_line_runs_go(docs, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_line_runs_match_brute_force(spark, monkeypatch):
+    """Also with a bitmap so small that many texts which lose nothing hit it."""
+    rng = random.Random(9)
+    pool = [" ".join(prose(rng, rng.choice([3, 5, 40]))) for _ in range(60)]
+    texts = ["\n".join(rng.choices([*pool, *(f"own {i} {j}" for j in range(120))], k=rng.randint(1, 9))) for i in range(150)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for n in (1, 2, 3):
+            for at in range(len(lines) - n + 1):
+                window = tuple(lines[at : at + n])
+                if n == 3 or len(" ".join(window).split()) >= 35:
+                    gone |= set(range(at, at + n)) if window in seen else set()
+                    seen.add(window)
+        want[i] = (len(gone), "\n".join(line for j, line in enumerate(lines) if j not in gone))
+    assert 20 < sum(n > 0 for n, _ in want.values()) < 140
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for words in (1 << 17, 1):
+        monkeypatch.setattr(line_runs, "BITMAP_WORDS", words)
+        found = drop_repeated_lines(docs).select("row.doc_id", "n_removed", "kept").collect()
+        assert {r.doc_id: (r.n_removed, r.kept) for r in found} == want
+
+
 def test_long_lines_go_from_texts_of_any_length(spark):
     rng = random.Random(7)
     long, half, other = (" ".join(prose(rng, n)) for n in (40, 20, 20))
