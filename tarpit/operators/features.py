@@ -50,20 +50,26 @@ def session_counters(distinct_credentials: bool = False) -> dict[str, Column]:
     }
 
 
-def with_first_tries(events: DataFrame) -> DataFrame:
+def first_tries(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``(__key, column, value, seq)``: where sessions try a username or password for the first time.
+
+    ``known`` (the first three columns) are values that the sessions tried before these events.
+    """
+    texts = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in ("username", "password")])
+    tries = events.select("seq", key_or_empty("session").alias("__key"), F.inline(texts)).where(non_empty("value"))
+    first = tries.groupBy("__key", "column", "value").agg(F.min("seq").alias("seq"))
+    return first if known is None else first.join(known, ["__key", "column", "value"], "left_anti")
+
+
+def with_first_tries(events: DataFrame, tries: DataFrame | None = None) -> DataFrame:
     """Adds ``new_username`` and ``new_password``: 1 where a session tries that text for the first time.
 
     First tries are found by an aggregate per (session, text) and joined back by ``seq``,
     so a session with very many events is spread over many tasks.
     """
-    tries = [
-        events.where(non_empty(c)).groupBy(key_or_empty("session").alias("s"), c).agg(F.min("seq").alias("seq")).select(
-            "seq", *[F.lit(int(c == n)).alias(f"new_{n}") for n in ("username", "password")]
-        )
-        for c in ("username", "password")
-    ]
     names = ("new_username", "new_password")
-    first = tries[0].unionByName(tries[1]).groupBy("seq").agg(*[F.sum(n).alias(n) for n in names])
+    found = tries if tries is not None else first_tries(events)
+    first = found.groupBy("seq").agg(*[F.count_if(F.col("column") == n.removeprefix("new_")).alias(n) for n in names])
     return events.join(first, "seq", "left").select(
         *[events[c] for c in events.columns], *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names]
     )
@@ -95,6 +101,13 @@ def _bucket(order_col: str, bucket_rows: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(bucket_rows))
 
 
+def bucket_sums(
+    df: DataFrame, key: Column, counters: Mapping[str, Column], order_col: str = "seq", bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
+    """Sums of the counters per key and arrival-order bucket (``__key``, ``__b``)."""
+    return df.groupBy(key.alias("__key"), _bucket(order_col, bucket_rows).alias("__b")).agg(*[F.sum(c).alias(n) for n, c in counters.items()])
+
+
 def running_counts(
     df: DataFrame,
     key: Column,
@@ -115,7 +128,7 @@ def running_counts(
     names = list(counters)
     x = df.withColumn("__key", key).withColumn("__b", _bucket(order_col, bucket_rows))
     if bucket_totals is None:
-        bucket_totals = x.groupBy("__key", "__b").agg(*[F.sum(counters[n]).alias(n) for n in names])
+        bucket_totals = bucket_sums(df, key, counters, order_col, bucket_rows)
     earlier = Window.partitionBy("__key").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     carried = bucket_totals.select(
         "__key", "__b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"__c_{n}") for n in names]

@@ -13,7 +13,7 @@ from tarpit.functions import utc_date
 from tarpit.schema import TYPED_EVENT_SCHEMA
 from tarpit.sources import feed as FD
 from tarpit.sources.tables import path_exists
-from tarpit.streaming.jobs import BatchTable, feed_stream, run, write_progress
+from tarpit.streaming.jobs import BatchTable, feed_stream, run
 
 FIELDS = tuple(f.name for f in TYPED_EVENT_SCHEMA.fields if f.name not in ("seq", "label"))
 STORED = ", ".join(
@@ -56,7 +56,5 @@ def archive_events(
         events.unpersist()
         rejected.write(batch.where(FD.document(F.col("payload")).isNull()), batch_id)
 
-    q = run(feed_stream(spark, feed_source, max_files_per_trigger), handle, f"{out_dir}/_checkpoint/archive")
-    q.awaitTermination()
-    write_progress(spark, q, f"{out_dir}/progress/archive")
+    run(feed_stream(spark, feed_source, max_files_per_trigger), handle, out_dir, "archive").finish()
     return archive.read().select("source", "source_id", "event_date", *FIELDS)

@@ -1,5 +1,6 @@
 import pytest
 
+from tarpit.sources import feed as FD
 from tarpit.plans import ingest as Q
 from tests.oracle import assert_same, duck
 
@@ -66,3 +67,11 @@ def test_ingest_quarantine_keeps_raw_event(spark, data_root, tmp_path):
     assert len(q) == typed.where("cast_error is not null").count() > 0
     event = json.loads(q["event"].iloc[0])
     assert event["seq"] == q["seq"].iloc[0] and "duration" in event
+
+
+def test_an_object_that_repeats_a_key_is_one_object(spark):
+    lines = ['{"eventid": "a", "session": "s", "src_ip": "1", "timestamp": "x", "eventid": "b"}', '{"a": 1} {"a": 2}', '{"a": {"b": 1, "b": 2}, "port": 1}']
+    feed = spark.createDataFrame([(i, 0, line) for i, line in enumerate(lines)], "line_id long, page_no long, payload string")
+    checked = {r.line_id: (r.status, r.eventid) for r in FD.validate(feed).collect()}
+    assert checked == {0: ("OK", "b"), 1: ("ERROR", None), 2: ("WARNING", None)}
+    assert {r.line_id: (r["__valid"], r.eventid) for r in FD.parse(feed).collect()} == {0: (True, "b"), 1: (False, None), 2: (True, None)}
