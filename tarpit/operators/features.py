@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from tarpit.schema import COMMAND_INPUT, FILE_DOWNLOAD, IP_COUNTERS, LOGIN_FAILE
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 MAX_BUCKETS = 1 << 16
+#: Ranges that a numbering cuts its rows into.
+MAX_RANGES = 1 << 12
 
 
 def _is(eventid: str) -> Column:
@@ -227,16 +230,29 @@ def with_totals(events: DataFrame) -> DataFrame:
     return joined.select(*events.columns, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
+def _in_ranges(df: DataFrame, order_col: str, bucket_rows: int) -> DataFrame:
+    """Adds ``__b``, the number of the row's range of order values.
+
+    Ranges end at quantiles, so each holds about ``bucket_rows`` rows however the values are
+    scattered, and there are never more than ``MAX_RANGES``.
+    """
+    ranges = min(MAX_RANGES, math.ceil(df.count() / bucket_rows))
+    cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.25 / ranges) if ranges > 1 else []
+    if not cuts:
+        return df.withColumn("__b", F.lit(0.0))
+    borders = [-math.inf, *sorted(set(cuts)), math.inf]
+    return Bucketizer(splits=borders, inputCol=order_col, outputCol="__b").transform(df)
+
+
 def dense_ordinal(
-    df: DataFrame, order_col: str = "seq", out: str = "ordinal", bucket_rows: int | None = None
+    df: DataFrame, order_col: str = "seq", out: str = "ordinal", bucket_rows: int = DEFAULT_BUCKET_ROWS
 ) -> DataFrame:
     """1-based position of each row by a unique order column, with no gaps.
 
-    Avoids a one-partition window: rows are numbered inside arrival-order
-    buckets and each bucket is offset by the sizes of the buckets before it.
+    Avoids a one-partition window: rows are numbered inside ranges of the order column and
+    each range is offset by the sizes of the ranges before it.
     """
-    width = bucket_rows or seq_bucket_rows(df, order_col)
-    x = df.withColumn("__b", _bucket(order_col, width))
+    x = _in_ranges(df, order_col, bucket_rows)
     numbered = x.withColumn("__r", F.row_number().over(Window.partitionBy("__b").orderBy(order_col)))
     joined = numbered.join(_bucket_offsets(x), "__b")
     return joined.select(*df.columns, (F.col("__off") + F.col("__r")).cast("long").alias(out))

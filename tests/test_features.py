@@ -116,3 +116,14 @@ def test_running_counts_small_buckets_match_window(spark, sf_small):
 def test_odd_rows_match_sql(spark, data_root, query, sql):
     path = f"{data_root}/odd"
     assert_same(query(spark, path), duck(path), sql)
+
+
+def test_scattered_order_values_make_few_ranges(spark):
+    """Made up for the test: order values spread over the whole range of a long, some very close."""
+    values = sorted({(i * 7919 % 1000) ** 5 * (-1) ** i for i in range(1000)} | {2**62 + i for i in range(300)})
+    df = spark.createDataFrame([(v,) for v in values], "seq long").repartition(5)
+    found = FT.dense_ordinal(df, bucket_rows=50).orderBy("seq").collect()
+    assert [r.ordinal for r in found] == list(range(1, len(values) + 1))
+    ranges = [r["count"] for r in FT._in_ranges(df, "seq", 50).groupBy("__b").count().collect()]
+    assert 10 < len(ranges) <= 26
+    assert FT.dense_ordinal(df.where("seq is null")).count() == 0

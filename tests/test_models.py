@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tarpit.operators import knn as K
 from tarpit.plans import models as Q
 from tests.oracle import assert_same, duck
 
@@ -190,3 +191,19 @@ def test_search_kernel_with_small_tiles_matches_brute_force():
     found = search(queries, np.arange(20) + 10**6, train, tid, np.zeros(40_000), 9, False)
     want = _brute(queries, train, tid, 9)
     assert [f[0] for f in found] == [want[i] for i in range(20)]
+
+
+@pytest.mark.parametrize("spread", [0.01, 1.0])
+def test_pivot_index_gives_the_same_neighbours(spread):
+    """Many equal vectors, ties and far outliers; a wide spread lets the index give up."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 8)) * 10
+    train = np.round(centres[rng.integers(0, 40, 5000)] + rng.normal(size=(5000, 8)) * spread, 2)
+    train[:5] *= 1e6
+    queries = np.concatenate([train[:700], train[rng.integers(0, 5000, 300)] + 0.005])
+    args = (queries, np.arange(1000), train, np.arange(5000), np.where(rng.random(5000) < 0.1, np.nan, 1.0))
+    for k, exclude_self in ((5, False), (7, True)):
+        found = K.search(*args, k, exclude_self)
+        assert found == K.compare(*args, k, exclude_self)
+        distance = np.sqrt(((train - queries[900]) ** 2).sum(axis=1))
+        assert found[900][0] == sorted(range(5000), key=lambda i: (distance[i], i))[:k]
