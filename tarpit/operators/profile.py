@@ -136,46 +136,6 @@ def duration_stats(df: DataFrame) -> DataFrame:
     return describe_numeric(df, ["duration"]).drop("field")
 
 
-def missing_or_empty_pct(c: str) -> Column:
-    """Share (percent, 2 places, halves to even) of rows where ``c`` is null or empty."""
-    return ratio_half_even(
-        F.count_if(F.col(c).isNull() | (F.col(c) == F.lit(""))), F.count(F.lit(1)), 2, scale=100
-    )
-
-
-def _mode(df: DataFrame, c: str, alias: str) -> DataFrame:
-    counts = value_counts(df, c, alias, "__n")
-    return counts.orderBy(F.desc("__n"), F.asc(alias)).limit(1).select(alias)
-
-
-def dataset_summary(df: DataFrame, extra_columns: int = 3) -> DataFrame:
-    """One-row summary: size, distinct and most frequent type and IP, duration, gaps."""
-    base = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.lit(len(df.columns) + extra_columns).cast("int").alias("columns"),
-        F.count_distinct("eventid").alias("event_types"),
-        F.count_distinct("src_ip").alias("source_ips"),
-        F.avg(parse_number("duration")).alias("mean_duration"),
-        missing_or_empty_pct("src_port").alias("src_port_missing_pct"),
-        missing_or_empty_pct("duration").alias("duration_missing_pct"),
-    )
-    top_type = _mode(df, "eventid", "top_event_type")
-    top_ip = _mode(df, "src_ip", "top_source_ip")
-    # A missing mode (empty table) must still give one row.
-    joined = base.join(F.broadcast(top_type), how="left").join(F.broadcast(top_ip), how="left")
-    return joined.select(
-        "rows",
-        "columns",
-        "event_types",
-        "top_event_type",
-        "source_ips",
-        "top_source_ip",
-        "mean_duration",
-        "src_port_missing_pct",
-        "duration_missing_pct",
-    )
-
-
 # ------------------------------------------------ one-scan profile counts
 #
 # profile_counts expands every event into (dimension, value) pairs and counts
@@ -276,7 +236,7 @@ def reports_from_counts(counts: DataFrame, columns: int) -> dict[str, DataFrame]
 
 
 def summary_from_counts(counts: DataFrame, columns: int) -> DataFrame:
-    """The one-row dataset summary of ``dataset_summary`` from ``profile_counts``."""
+    """One-row summary from ``profile_counts``: size, distinct and most frequent type and IP, duration, gaps."""
 
     def mode(name: str, alias: str) -> DataFrame:
         c = counts.where(F.col("dim") == F.lit(name))
@@ -317,7 +277,6 @@ def summary_from_counts(counts: DataFrame, columns: int) -> DataFrame:
 
 __all__ = [
     "column_profile",
-    "dataset_summary",
     "profile_counts",
     "reports_from_counts",
     "summary_from_counts",
