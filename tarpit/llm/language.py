@@ -8,8 +8,8 @@ character serves them all. The language with the lowest cross-entropy per charac
 A text's excess is how much worse than plain letter frequencies the winner explains it;
 texts in a learned language lie well below zero. A text is rejected when its excess is above
 that of all but ``STRICTNESS`` of labelled texts that were kept out of the counts. The
-entropy of short texts scatters, so each text is held against beginnings of those texts that
-are about as long as it is.
+entropy of short texts scatters, so each text is held against those texts, and beginnings of
+longer ones, that are about as long as it is.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ from tarpit.llm.text import slices
 from tarpit.sources.tables import read_table
 
 ORDER = 4
-#: Strings rarer than this share of a language's strings are left to shorter ones, so a
-#: model has at most its inverse of entries per language and order.
-RAREST = 1e-5
+#: Strings seen less often than this times the square root of all that a language has are left
+#: to shorter ones. The cut rises more slowly than the text, so models grow with it, yet stay
+#: small enough to be held by every task.
+RAREST = 1e-3
 STRICTNESS = 0.001
-#: Rejection is calibrated on beginnings of 1, 2, 4, ... characters, so many lengths in all.
-#: Beyond the last, texts differ by what they say and hardly by their length.
-LENGTHS = 11
+#: Rejection is calibrated by length: from 1, 2, 4, ... characters on, up to the longest text
+#: that a row can hold.
+LENGTHS = 31
 #: Texts that a length must have for a bound of its own.
 FEWEST = 3
 UNKNOWN = "und"
@@ -177,6 +178,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 def _bounds(rows: DataFrame, models: Models) -> np.ndarray:
     """The highest accepted excess by language and length, from labelled texts not counted.
 
+    A text counts as a whole at its own length, and by its beginnings at shorter ones.
     Texts whose label is not the language found are left out, as labels can be wrong.
     """
 
@@ -187,11 +189,14 @@ def _bounds(rows: DataFrame, models: Models) -> np.ndarray:
             sums = np.zeros((len(strings) + 1, len(models.languages)))
             np.cumsum(models.log_probabilities(strings), axis=0, dtype=np.float64, out=sums[1:])
             plain = np.concatenate(([0], np.cumsum(models.letters[strings & _EDGE])))
-            for k in range(LENGTHS):
-                start = first[:-1][right & (np.diff(first) >= 1 << k)]
-                end = start + (1 << k)
+            sizes = np.diff(first)
+            for k in range(int(sizes.max(initial=0)).bit_length()):
+                long = right & (sizes >= 1 << k)
+                start, size = first[:-1][long], sizes[long]
+                size = np.where(size < 2 << k, size, 1 << k)
+                end = start + size
                 gain = sums[end] - sums[start]
-                excess = (plain[end] - plain[start] - gain.max(axis=1)) / (1 << k)
+                excess = (plain[end] - plain[start] - gain.max(axis=1)) / size
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gain.argmax(axis=1), pa.int64()), pa.array(np.full(len(start), k)), pa.array(excess)], names=["language", "length", "excess"]
                 )
@@ -229,21 +234,27 @@ def _reach(n: int) -> float:
 
 
 def _smoothed(level: DataFrame, order: int) -> tuple:
-    """Discounted probabilities of frequent strings and the weight each context leaves over."""
+    """Discounted probabilities of frequent strings and the weight each context leaves over.
+
+    What rare strings would have had is part of that weight.
+    """
     once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     by_lang = level.groupBy("lang").agg(
-        F.sum("n").alias("all"), F.when(once * twice > 0, once / (once + 2 * twice)).otherwise(0.5).alias("discount")
+        (F.sqrt(F.sum("n")) * RAREST).alias("least"), F.when(once * twice > 0, once / (once + 2 * twice)).otherwise(0.5).alias("discount")
+    )
+    counted = level.withColumn("context", F.shiftright("string", _BITS)).join(F.broadcast(by_lang), "lang")
+    frequent = F.col("n") >= F.col("least")
+    by_context = (
+        counted.groupBy("lang", "context", "least")
+        .agg(F.sum("n").alias("total"), F.sum(F.when(frequent, F.col("n") - F.col("discount")).otherwise(0.0)).alias("used"))
+        .where("total >= least")
     )
-    context = F.shiftright("string", _BITS).alias("context")
-    by_context = level.groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).join(by_lang, "lang")
-    by_context = by_context.where(F.col("total") >= RAREST * F.col("all"))
     strings = (
-        level.withColumn("context", context)
-        .join(by_context, ["lang", "context"])
-        .where(F.col("n") >= RAREST * F.col("all"))
+        counted.where(frequent)
+        .join(by_context.select("lang", "context", "total"), ["lang", "context"])
         .select("lang", "string", ((F.col("n") - F.col("discount")) / F.col("total")).alias("p"))
     )
-    left = by_context.select("lang", F.col("context").alias("string"), (F.col("discount") * F.col("kinds") / F.col("total")).alias("p"))
+    left = by_context.select("lang", F.col("context").alias("string"), (1 - F.col("used") / F.col("total")).alias("p"))
     return strings.toPandas(), left.toPandas()
 
 
@@ -278,8 +289,9 @@ def predict(docs: DataFrame, models: Models, text_col: str = "text") -> DataFram
 
     ``score`` is the winner's share of the evidence, from 0 to 1. ``excess`` is how much
     worse than letter frequencies the winner explains the text, in nats per character.
-    Null texts and texts without a letter are ``und`` with score 0, and rejected. Repeated
-    rows get equal results; an empty table gives an empty result.
+    Null texts and texts without a letter are ``und`` with score 0, and rejected. Of equally
+    good languages the first by name wins. Long texts are judged as a whole. Repeated rows get
+    equal results; an empty table gives an empty result.
     """
     packed = docs.select(F.struct("*").alias("row"))
     result = packed.select("row").schema.add("lang", "string").add("score", "double").add("excess", "double").add("rejected", "boolean")

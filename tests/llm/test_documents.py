@@ -1,14 +1,17 @@
 """Corpus operators against brute force on small made-up documents, odd rows included."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarpit.llm import line_runs
+from tarpit.llm import language, line_runs
 from tarpit.llm.decontaminate import judged, without_contaminated
 from tarpit.llm.language import UNKNOWN, fit, predict
 from tarpit.llm.line_runs import drop_repeated_lines, new_lines_only
@@ -226,6 +229,55 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert predict(odd, empty).where("lang <> 'und'").count() == 0
 
 
+def _kneser_ney(texts, order):
+    """Interpolated Kneser-Ney by its definition; returns the probability of a string's last character."""
+    padded = ["^" * (order - 1) + text for text in texts]
+    counts = {order: Counter(p[i - order : i] for p in padded for i in range(order, len(p) + 1))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(string[1:] for string in counts[k + 1])
+
+    def probability(string):
+        k = len(string)
+        if not k:
+            return 1 / 4096
+        seen = {s: n for s, n in counts[k].items() if s[:-1] == string[:-1]}
+        if not seen:
+            return probability(string[1:])
+        once, twice = (sum(n == times for n in counts[k].values()) for times in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        kept = max(seen.get(string, 0) - discount, 0) / sum(seen.values())
+        return kept + discount * len(seen) / sum(seen.values()) * probability(string[1:])
+
+    return probability
+
+
+def test_models_match_the_definition(spark):
+    rng = random.Random(6)
+    rows = [(" ".join(prose(rng, 6, letters)), lang) for lang, letters in [("aa", "abcd"), ("bb", "bcde")] * 25]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    models = fit(texts)
+    counted = texts.where("pmod(xxhash64(text), 10) <> 0").collect()
+    text = "abc bcd dcb eda x abba"
+    strings = "^^^" + text
+    for i, lang in enumerate(models.languages):
+        probability = _kneser_ney([r.text for r in counted if r.lang == lang], 4)
+        expected = [math.log(probability(strings[k : k + 4])) for k in range(len(text))]
+        assert models.log_probabilities(language._strings(pa.array([text]))[0])[:, i].tolist() == pytest.approx(expected, abs=1e-4)
+
+
+def test_models_grow_and_rare_strings_leave_their_weight(spark, monkeypatch):
+    """With rare strings left out, the probabilities after any context still add up to one."""
+    rng = random.Random(7)
+    texts = spark.createDataFrame([(" ".join(prose(rng, 50, "aaaabbbcdefghij")), "aa") for _ in range(400)], "text string, lang string")
+    monkeypatch.setattr(language, "RAREST", 0.05)
+    small, large = fit(texts.limit(40)), fit(texts)
+    assert len(small.keys[3]) < len(large.keys[3]) < len({r.text[i : i + 4] for r in texts.collect() for i in range(len(r.text))})
+    for start in ("aba", "ab ", "jij", "zzz"):
+        context = int(language._strings(pa.array([start + "a"]))[0][-1]) >> 12
+        after = large.log_probabilities((context << 12) + np.arange(4096))
+        assert np.exp(after.astype(float)).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_language_that_was_left_out_is_rejected(spark):
     """Made up for the test: "cc" was never learned, but most of its words could be "aa"."""
     rng = random.Random(4)
