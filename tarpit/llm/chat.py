@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tarpit.llm.tables import new_run, stored
 from tarpit.sources.tables import read_table
 
-#: Turns in one row of rendered text, and in one group while turns are numbered.
-PART_TURNS = 512
+#: Turns in one group while turns are numbered.
+BLOCK_TURNS = 512
 
 
 def longest_conversations(
@@ -26,12 +26,16 @@ def longest_conversations(
     text_col: str = "text",
     before: str = "<|{role}|>\n",
     after: str = "\n<|end|>\n",
+    mark: str = "<|",
+    part_turns: int | None = None,
 ) -> DataFrame:
     """``(conversation, part, n_turns, snapshots, text)`` for each conversation that no other extends.
 
     Turns are put in order of their number, role and text; a repeated row counts once.
     Of equal conversations the smallest id stays, and ``snapshots`` counts them.
-    Conversations of over ``PART_TURNS`` turns come in several parts.
+    A conversation is one row, with part 0, unless ``part_turns`` limits the turns in a row.
+    ``mark`` begins what sets turns apart. Inside a role or text a space is put after its first
+    character, so that no message can pass for several turns.
 
     A null id is a conversation of its own, a null turn number comes first, and a null
     role or text is rendered as nothing. An empty table gives an empty result.
@@ -39,7 +43,7 @@ def longest_conversations(
     folder = new_run(turns, "chat")
     plain = turns.select(
         F.struct(F.col(conversation_col).alias("id")).alias("conversation"),
-        F.struct(F.floor(F.col(turn_col) / PART_TURNS).alias("no")).alias("block"),
+        F.struct(F.floor(F.col(turn_col) / BLOCK_TURNS).alias("no")).alias("block"),
         F.col(turn_col).alias("turn"),
         F.col(role_col).alias("role"),
         F.col(text_col).alias("text"),
@@ -73,11 +77,11 @@ def longest_conversations(
     distinct = whole.groupBy("n_turns", "a", "b").agg(F.min("conversation").alias("conversation"), F.count("*").alias("snapshots"))
     kept = stored(distinct.join(prefixes, ["n_turns", "a", "b"], "left_anti").select("conversation", "n_turns", "snapshots"), folder, "kept")
 
-    part = F.floor((F.col("no") - 1) / PART_TURNS).cast("int")
+    part = F.floor((F.col("no") - 1) / part_turns).cast("int") if part_turns else F.lit(0)
     return (
         numbered.join(kept, "conversation")
         .groupBy("conversation", "n_turns", "snapshots", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("no", _rendered(before, after).alias("text")))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct("no", _rendered(before, after, mark).alias("text")))).alias("turns"))
         .select(F.col("conversation.id").alias("conversation"), "part", "n_turns", "snapshots", F.array_join("turns.text", "").alias("text"))
     )
 
@@ -88,10 +92,13 @@ def _before(blocks: DataFrame, total: Column, name: str) -> DataFrame:
     return blocks.select("conversation", "block", F.coalesce(total.over(earlier), F.lit(0)).alias(name))
 
 
-def _rendered(before: str, after: str) -> Column:
-    role = F.coalesce("role", F.lit(""))
+def _rendered(before: str, after: str, mark: str) -> Column:
+    def plain(name: str) -> Column:
+        value = F.coalesce(name, F.lit(""))
+        return F.replace(value, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}")) if mark else value
+
     head, _, tail = before.partition("{role}")
-    return F.concat(F.lit(head), role, F.lit(tail), F.coalesce("text", F.lit("")), F.lit(after))
+    return F.concat(F.lit(head), plain("role"), F.lit(tail), plain("text"), F.lit(after))
 
 
 def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Method: association-rule filtering. Addresses are split into tokens: parts of the host,
 the words of the path and the names of query parameters. FP-growth finds the combinations
-that labelled addresses share; those that mostly lead to unwanted pages, and occur often
-enough, become rules. An inverted index from one token of each rule to the rule finds the
-addresses that hold a whole combination. Given host rules take precedence.
+that labelled addresses share; those that mostly lead to unwanted pages, occur often enough and
+do so beyond chance become rules. An inverted index from the rarest token of each rule to
+the rule finds the addresses that hold a whole combination. Given host rules take precedence.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from tarpit.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
 _UNWANTED = "is:unwanted"
+#: Standard deviations by which a rule must beat the share of unwanted pages among all. It is
+#: high because thousands of combinations are tried, and some look good by chance.
+CERTAINTY = 4.0
 
 #: Verdict, host and path of the rules applied to crawled pages.
 HOST_RULES = (
@@ -56,30 +59,49 @@ def tokens(url: Column) -> Column:
     )
 
 
-def mine_rules(labelled: DataFrame, url_col: str = "url", bad_col: str = "unwanted", support: float = 0.002, confidence: float = 0.6) -> DataFrame:
+def mine_rules(
+    labelled: DataFrame, url_col: str = "url", bad_col: str = "unwanted", support: float = 0.002, confidence: float = 0.6, least: int = 10
+) -> DataFrame:
     """``(tokens, confidence, support)``: combinations that mark unwanted addresses.
 
     ``support`` is the least share of labelled addresses that hold the combination and
-    are unwanted, ``confidence`` the least share of unwanted ones among its holders.
-    Combinations that contain a shorter rule are left out. Rows without a label are
-    ignored; without labelled rows there are no rules.
+    are unwanted, ``least`` their least number, and ``confidence`` the least share of
+    unwanted ones among its holders. The lower end of that share's confidence interval must
+    also lie above the share of unwanted ones among all labelled addresses. Combinations that
+    contain a shorter rule are left out. ``tokens`` begins with the rarest.
+
+    Repeated rows count each time. Rows without a label are ignored; without labelled rows
+    there are no rules.
     """
     known = labelled.where(F.col(bad_col).isNotNull()).select(tokens(F.col(url_col)).alias("tokens"), F.col(bad_col).cast("boolean").alias("bad"))
-    baskets = known.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(_UNWANTED)))).otherwise(F.col("tokens")).alias("items"))
-    baskets = stored(baskets, new_run(labelled, "url-rules"), "baskets")
-    empty = baskets.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-    if baskets.isEmpty():
-        return empty
-    found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
+    folder = new_run(labelled, "url-rules")
+    baskets = known.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(_UNWANTED)))).otherwise(F.col("tokens")).alias("items"), "bad")
+    baskets = stored(baskets, folder, "baskets")
+    rows, unwanted = baskets.agg(F.count("*"), F.count_if("bad")).first()
+    if not unwanted:
+        return baskets.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
+    found = FPGrowth(itemsCol="items", minSupport=max(support, (least - 0.5) / rows), minConfidence=confidence).fit(baskets).associationRules
+    holders = F.col("support") * rows / F.col("confidence")
     rules = stored(
-        found.where(F.col("consequent") == F.array(F.lit(_UNWANTED))).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"),
-        new_run(labelled, "url-rules"),
+        found.where((F.col("consequent") == F.array(F.lit(_UNWANTED))) & (_lower_end(F.col("confidence"), holders) > unwanted / rows))
+        .select(F.array_sort("antecedent").alias("all"), "confidence", "support"),
+        folder,
         "rules",
     )
-    shorter = rules.select(F.col("tokens").alias("part"))
-    longer = rules.select("tokens", F.explode("tokens").alias("token")).join(shorter.withColumn("token", F.col("part")[0]), "token")
-    longer = longer.where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0))
-    return rules.join(longer.select("tokens").distinct(), "tokens", "left_anti")
+    shorter = rules.select(F.col("all").alias("part"))
+    each = rules.select("all", F.explode("all").alias("token"))
+    longer = each.join(shorter.withColumn("token", F.col("part")[0]), "token")
+    longer = longer.where((F.size("part") < F.size("all")) & (F.size(F.array_except("part", "all")) == 0))
+    common = baskets.select(F.explode("items").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    ordered = each.join(common, "token").groupBy("all").agg(F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("tokens"))
+    return rules.join(longer.select("all").distinct(), "all", "left_anti").join(ordered, "all").select("tokens", "confidence", "support")
+
+
+def _lower_end(share: Column, n: Column) -> Column:
+    """The lower end of Wilson's interval for a share seen in ``n`` cases."""
+    z2 = CERTAINTY**2
+    reach = CERTAINTY * F.sqrt(share * (1 - share) / n + z2 / (4 * n * n))
+    return (share + z2 / (2 * n) - reach) / (1 + z2 / n)
 
 
 def judge(
@@ -92,7 +114,11 @@ def judge(
     address's path starts with the rule's; the longest wins. Without one, an address that
     holds a mined combination is blocked and any other allowed.
 
+    Of several combinations in one address the one with the highest confidence is named,
+    and of equally good ones the last in order of their tokens.
+
     A null address, or one without ``://``, has an empty host and path and is allowed.
+    Repeated rows each give a row; an empty table gives an empty result.
     """
     folder = new_run(pages, "url-verdicts")
     url = F.col(url_col)
@@ -144,8 +170,8 @@ def judge(
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each crawled page may be used, by its address alone.
 
-    Rules are mined from pages whose document was labelled: an address ends in the
-    number of the document that was taken from it. Low quality or toxic is unwanted.
+    Rules are mined from pages whose document was labelled: the number in an address's path is
+    that of the document that was taken from it. Low quality or toxic is unwanted.
     """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     number = F.regexp_extract(path(F.col("url")), r"/([0-9]+)", 1).try_cast("bigint")
