@@ -6,7 +6,7 @@ its fields, so a micro-batch is compared with narrow rows and only on the dates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.functions import utc_date
@@ -24,11 +24,15 @@ STORED = ", ".join(
 LOG_BATCH = -1
 
 
+def event_digest() -> Column:
+    """Equal for typed events that are equal in all ``FIELDS``, null counting as equal to null."""
+    exact = [F.unix_micros(c).alias(c) if c == "event_time" else F.col(c) for c in FIELDS]
+    return F.sha2(F.to_json(F.struct(*exact)), 256).alias("digest")
+
+
 def distinct_events(events: DataFrame, source: str, id_col: str) -> DataFrame:
     """One row per different event, with its smallest id, its UTC date and its digest."""
-    exact = [F.unix_micros(c).alias(c) if c == "event_time" else F.col(c) for c in FIELDS]
-    digest = F.sha2(F.to_json(F.struct(*exact)), 256).alias("digest")
-    first = events.groupBy(digest).agg(F.min(F.struct(F.col(id_col).alias("source_id"), *FIELDS)).alias("event"))
+    first = events.groupBy(event_digest()).agg(F.min(F.struct(F.col(id_col).alias("source_id"), *FIELDS)).alias("event"))
     return first.select("event.*", "digest").select(
         F.lit(source).alias("source"), "source_id", utc_date("event_time").alias("event_date"), *FIELDS, "digest"
     )
