@@ -79,8 +79,9 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def aligned(texts: pa.Array, vocabulary_a: bytes, vocabulary_b: bytes) -> Aligned:
     """Aligns space + text; texts that either vocabulary changes have no pieces."""
     a, b = byte_vocabulary(vocabulary_a), piece_vocabulary(vocabulary_b)
-    texts = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
-    pieces = pieces_of(pc.binary_join_element_wise(pa.scalar(" ", texts.type), texts, pa.scalar("", texts.type)))
+    # Chosen between scalars: choosing between null and a slice of strings gives wrong strings in Arrow.
+    space = pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), pa.scalar(" ", texts.type))
+    pieces = pieces_of(pc.binary_join_element_wise(space, texts, pa.scalar("", texts.type)))
     tokens = [vocabulary.encode(pieces.distinct) for vocabulary in (a, b)]
     same = a.unchanged(pieces.distinct, tokens[0]) & b.unchanged(pieces.distinct, tokens[1])
     tokens_a, tokens_b = tokens if same.all() else (t.take(np.flatnonzero(same)) for t in tokens)

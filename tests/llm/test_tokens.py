@@ -187,6 +187,19 @@ def test_alignment_matches_plain_version(docs, rows, nothing, vocabulary):
     assert align_tokens(nothing, vocabulary, pieces).count() == 0
 
 
+def test_parts_of_a_batch_align_like_copies_of_them(vocabulary):
+    import pyarrow as pa
+
+    from tarpit.llm.token_pairs import aligned
+    from tarpit.llm.tokens import vocabulary_file
+
+    pieces = vocabulary_file("piece_bpe_32k.model")
+    texts = [f"été à Noël, 漢字 {i}" * (i % 5) for i in range(40)]
+    part, copy = (aligned(t, vocabulary, pieces) for t in (pa.array(texts).slice(7), pa.array(texts[7:])))
+    assert part.groups()[0].to_pylist() == copy.groups()[0].to_pylist()
+    assert [not text for text in part.groups()[0].to_pylist()] == [not text for text in texts[7:]]
+
+
 def test_perfect_hash_numbers_every_key():
     import numpy as np
 
