@@ -207,3 +207,18 @@ def test_pivot_index_gives_the_same_neighbours(spread):
         assert found == K.compare(*args, k, exclude_self)
         distance = np.sqrt(((train - queries[900]) ** 2).sum(axis=1))
         assert found[900][0] == sorted(range(5000), key=lambda i: (distance[i], i))[:k]
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_queries_far_outside_the_training_rows_meet_few_of_them(copies):
+    """Made-up counters: queries have counted much further than any training row."""
+    rng = np.random.default_rng(8)
+    train = np.repeat(np.round(rng.exponential(size=(20_000 // copies, 6)) ** 2, 2), copies, axis=0)
+    queries = np.round(rng.exponential(size=(400, 6)) ** 2 * 20, 2)
+    tids, labels = np.arange(len(train)), np.ones(len(train))
+    index = K.BoxIndex(train)
+    for k, exclude_self in ((5, False), (21, True)):
+        args = (queries, np.arange(400), train, tids, labels, k, exclude_self)
+        assert K.search(*args, index) == K.compare(*args)
+    assert index.pays
+    assert index.candidates(queries, 5)[2] < 0.1 * len(queries) * len(train)
