@@ -222,3 +222,20 @@ def test_queries_far_outside_the_training_rows_meet_few_of_them(copies):
         assert K.search(*args, index) == K.compare(*args)
     assert index.pays
     assert index.candidates(queries, 5)[2] < 0.1 * len(queries) * len(train)
+
+
+def test_boxes_stay_small_beside_far_values():
+    """Made-up counters: most rows are close together, and each feature has a few values far away."""
+    rng = np.random.default_rng(3)
+    train, queries = (np.round(rng.lognormal(sigma=2.5, size=(n, 6)), 2) for n in (30_000, 500))
+    index = K.BoxIndex(train)
+    args = (queries, np.arange(500), train, np.arange(30_000), np.ones(30_000), 5, False)
+    assert K.search(*args, index) == K.compare(*args)
+    assert index.candidates(queries, 5)[2] < 0.03 * len(queries) * len(train)
+
+
+def test_values_of_all_sizes_do_not_make_endless_cuts():
+    """Made-up vectors: halving a range parts off one row at a time."""
+    train = np.stack((2.0 ** np.linspace(-400, 400, 3000), np.zeros(3000)), axis=1)
+    args = (train[::100], np.arange(30), train, np.arange(3000), np.ones(3000), 3, False)
+    assert K.search(*args) == K.compare(*args)
