@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 # Microsecond timestamps with an explicit offset, so instants survive any zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A file whose values hold newlines can't be split, so one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,7 +29,7 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).options(**_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -75,3 +75,15 @@ def test_an_object_that_repeats_a_key_is_one_object(spark):
     checked = {r.line_id: (r.status, r.eventid) for r in FD.validate(feed).collect()}
     assert checked == {0: ("OK", "b"), 1: ("ERROR", None), 2: ("WARNING", None)}
     assert {r.line_id: (r["__valid"], r.eventid) for r in FD.parse(feed).collect()} == {0: (True, "b"), 1: (False, None), 2: (True, None)}
+
+
+def test_no_csv_file_holds_more_than_some_rows(spark, tmp_path, monkeypatch):
+    """A file whose values hold newlines is read by one task, whatever its size."""
+    from tarpit.sources import csv_io
+
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(95).selectExpr("id", "concat('line\n', id) AS text").coalesce(1)
+    csv_io.write_csv(rows, str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 10
+    back = csv_io.read_csv(spark, str(tmp_path / "rows"), rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
