@@ -21,6 +21,10 @@ IPV4 = rf"^{_OCTET}[.]{_OCTET}[.]{_OCTET}[.]{_OCTET}\z"
 #: What a shell command line downloads: up to white space, a quote or a shell operator.
 URL_IN_TEXT = r"""(?i)(?:https?|ftp)://[^ \t\r\n'"`;|&<>()]+"""
 
+#: Words of 64 marks by which password lists are compared before their passwords are.
+MARK_WORDS = 8
+MARKS = tuple(f"marks{i}" for i in range(MARK_WORDS))
+
 
 def plain_ip(ip: Column | str) -> Column:
     """An address without the prefix that marks IPv4 addresses inside IPv6."""
@@ -101,12 +105,31 @@ def threat_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _bit(number: Column) -> Column:
+    """A word with one bit set, which the number's last six bits choose."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+
+
+def _marks(word: int) -> Column:
+    """One of the words in which each password of a group flips one bit.
+
+    Passwords that two groups share flip the same bits, so the words of both differ in no
+    more bits than the groups in passwords.
+    """
+    code = F.xxhash64(F.lit("mark"), "password")
+    bit = _bit(F.shiftrightunsigned(code, 8))
+    return F.bit_xor(F.when(F.pmod(code, F.lit(MARK_WORDS)) == word, bit).otherwise(F.lit(0).cast("long")))
+
+
 def shared_wordlists(spark: SparkSession, data_dir: str, similarity: float = 0.5, least: int = 5) -> DataFrame:
     """Pairs of source IPs whose sets of tried passwords have a Jaccard similarity of at least ``similarity``.
 
     IPs with fewer than ``least`` passwords are left out. Equal lists are compared as one.
     Passwords are put in order of rarity: two similar lists must share one of their first few,
-    so lists meet at rare passwords only, and those that meet are counted exactly.
+    so lists meet at rare passwords only. Each list carries a few words of marks, one mark for
+    each password, that tell a least number of passwords by which two lists differ. Nearly all
+    lists that meet differ by too many. What these marks leave is counted exactly, 64 passwords
+    at a time: passwords are numbered by how common they are, so long lists fill their words.
     """
     folder = run_folder(spark, "wordlists")
     logins = read_raw_events(spark, data_dir).where(
@@ -114,26 +137,41 @@ def shared_wordlists(spark: SparkSession, data_dir: str, similarity: float = 0.5
     )
     tried = stored(logins.select("src_ip", "password").distinct(), folder, "tried")
     names = [F.bit_xor(F.xxhash64(F.lit(i), "password")).alias(f"name{i}") for i in range(2)]
-    sizes = tried.groupBy("src_ip").agg(F.count("*").alias("n"), *names).where(F.col("n") >= least)
+    marks = [_marks(i).alias(f"marks{i}") for i in range(MARK_WORDS)]
+    sizes = tried.groupBy("src_ip").agg(F.count("*").alias("n"), *names, *marks).where(F.col("n") >= least)
     same = Window.partitionBy("n", "name0", "name1")
-    ips = stored(sizes.select("src_ip", "n", F.min("src_ip").over(same).alias("list")), folder, "ips")
+    ips = stored(sizes.select("src_ip", "n", F.min("src_ip").over(same).alias("list"), F.array(*MARKS).alias("marks")), folder, "ips")
     lists = tried.join(ips.where("src_ip = list").select("src_ip", "n"), "src_ip").withColumnRenamed("src_ip", "list")
     common = lists.groupBy("password").agg(F.count("*").alias("lists")).where("lists > 1")
+    common = stored(common.orderBy(F.desc("lists"), "password").withColumn("number", F.monotonically_increasing_id()), folder, "common")
     # A list's passwords that no other has come first in its order, so they use up its prefix.
     shared = stored(lists.join(common, "password"), folder, "shared")
     alone = F.col("n") - F.count("*").over(Window.partitionBy("list"))
     place = alone + F.row_number().over(Window.partitionBy("list").orderBy("lists", "password"))
-    prefix = F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1
-    starts = stored(shared.withColumn("place", place).where(F.col("place") <= prefix).select("list", "n", "password"), folder, "starts")
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select("password", F.col("list").alias(name), F.col("n").alias(f"n_{name}"))
-
-    near = (F.col("n_a") >= F.col("n_b") * similarity) & (F.col("n_b") >= F.col("n_a") * similarity)
-    met = side(starts, "a").join(side(starts, "b"), "password").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Passwords of the list from this one on. What two lists share begins where they first meet.
+    rest = F.col("n") - place + 1
+    starts = shared.select("list", "n", "password", rest.alias("rest")).where(F.col("rest") >= F.col("n") * similarity - 1e-9)
+    marked = ips.where("src_ip = list").select("list", *[F.col("marks")[i].alias(name) for i, name in enumerate(MARKS)])
+    starts = stored(starts.join(marked, "list"), folder, "starts")
+
+    # Of n_a + n_b passwords, similar lists share this part at least and differ by the others at most.
+    part, both_sizes = similarity / (1 + similarity), F.col("n_a") + F.col("n_b")
+    differ = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in MARKS), F.lit(0))
+    smaller = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
+    near = smaller & (F.least("rest_a", "rest_b") >= both_sizes * part - 1e-9) & (differ <= both_sizes * (1 - 2 * part) + 1e-9)
+    # Few bytes make many comparisons here, so the number of tasks doesn't follow from the bytes.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    one, other = (
+        df.select("password", F.col("list").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "rest", *MARKS)]).repartition(tasks, "password")
+        for x, df in (("a", starts.where(F.col("rest") >= F.col("n") * 2 * part - 1e-9)), ("b", starts))
+    )
+    met = stored(one.join(other, "password").where(near).select("a", "b", "n_a", "n_b").distinct(), folder, "met")
+    packed = shared.groupBy("list", F.shiftright("number", 6).alias("word")).agg(F.bit_or(_bit(F.col("number"))).alias("bits"))
+    packed = stored(packed, folder, "packed")
+    of_a, of_b = (packed.select(F.col("list").alias(x), "word", F.col("bits").alias(f"bits_{x}")) for x in "ab")
     counted = (
-        met.join(side(shared, "a"), "a").join(side(shared, "b"), ["b", "password"])
-        .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
+        met.join(of_a, "a").join(of_b, ["b", "word"]).groupBy("a", "b", "n_a", "n_b")
+        .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("shared"))
     )
     alike = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
     itself = ips.groupBy(F.col("list").alias("a")).agg(F.count("*").alias("ips"), F.min("n").alias("n")).where("ips > 1")

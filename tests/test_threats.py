@@ -53,6 +53,23 @@ def test_similar_lists_are_found_at_the_limit(spark, tmp_path):
     assert found == true and found["x", "y"][3] == 0.5 and found["y", "z"][3] == 1
 
 
+def test_lists_that_differ_by_much_are_ruled_out_early(spark, tmp_path):
+    """Many lists of common passwords meet; hardly more than the similar ones are compared password by password."""
+    rng = random.Random(2)
+    words = {f"ip{i:03}": set(rng.sample(range(60), rng.choice((12, 15, 40)))) for i in range(150)}
+    output = spark.conf.get("spark.tarpit.outputDir")
+    spark.conf.set("spark.tarpit.outputDir", str(tmp_path / "out"))
+    try:
+        log = _log(spark, tmp_path, [{"src_ip": ip, "password": f"p{p}"} for ip, list_ in words.items() for p in list_])
+        found = {(r.ip_a, r.ip_b): r.shared for r in Q.shared_wordlists(spark, log).collect()}
+    finally:
+        spark.conf.set("spark.tarpit.outputDir", output)
+    both = {(a, b): (len(words[a] & words[b]), len(words[a] | words[b])) for a in words for b in words if a < b}
+    assert found == {pair: shared for pair, (shared, either) in both.items() if 2 * shared >= either}
+    compared = spark.read.parquet(str(tmp_path / "out" / "wordlists-*" / "met")).count()
+    assert 0 < len(found) <= compared < 1.5 * len(found) < len(both) / 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_indicators_match_a_plain_loop(spark, data_root, folder):
     path = f"{data_root}/{folder}"
