@@ -6,6 +6,8 @@ its fields, so a micro-batch is compared with narrow rows and only on the dates
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ STORED = ", ".join(
     ["batch_id int, source string, source_id long, event_date date, digest string"]
     + [f"{f.name} {f.dataType.simpleString()}" for f in TYPED_EVENT_SCHEMA.fields if f.name in FIELDS]
 )
+#: Events of one date that are compared in one task, about.
+PART_ROWS = 500_000
 #: Where the log stands among the micro-batches: before the first.
 LOG_BATCH = -1
 
@@ -31,10 +35,18 @@ def event_digest() -> Column:
 
 
 def distinct_events(events: DataFrame, source: str, id_col: str) -> DataFrame:
-    """One row per different event, with its smallest id, its UTC date and its digest."""
-    first = events.groupBy(event_digest()).agg(F.min(F.struct(F.col(id_col).alias("source_id"), *FIELDS)).alias("event"))
-    return first.select("event.*", "digest").select(
-        F.lit(source).alias("source"), "source_id", utc_date("event_time").alias("event_date"), *FIELDS, "digest"
+    """One row per different event, with its smallest id, its UTC date and its digest.
+
+    Equal events have one date and one digest. Events are dealt by date and by parts of a
+    date, so they move once, without their digests, and lie as the archive's folders need them.
+    """
+    date = utc_date("event_time").alias("event_date")
+    most = events.groupBy(date).count().agg(F.max("count")).first()[0] or 1
+    part = F.pmod(F.xxhash64(event_digest()), F.lit(math.ceil(most / PART_ROWS))).alias("part")
+    dealt = events.select(F.col(id_col).alias("source_id"), *FIELDS, date, part).repartition("event_date", "part")
+    first = dealt.groupBy("event_date", "part", event_digest()).agg(F.min(F.struct("source_id", *FIELDS)).alias("event"))
+    return first.select("event.*", "event_date", "digest").select(
+        F.lit(source).alias("source"), "source_id", "event_date", *FIELDS, "digest"
     )
 
 
@@ -55,8 +67,10 @@ def archive_events(
         events = distinct_events(FD.parse(batch).where("__valid"), "feed", "line_id").persist()
         dates = [r[0] for r in events.select("event_date").distinct().collect()]
         same_dates = F.col("event_date").isin([d for d in dates if d]) | F.col("event_date").isNull()
-        known = archive.before(batch_id).where(same_dates).select("digest")
-        archive.write(events.join(known, "digest", "left_anti"), batch_id)
+        # As bytes, digests take half the room of their text.
+        known = archive.before(batch_id).where(same_dates).select(F.unhex("digest").alias("known"))
+        added = events.join(known, F.unhex(events["digest"]) == F.col("known"), "left_anti")
+        archive.write(added.hint("rebalance", "event_date"), batch_id)
         events.unpersist()
         rejected.write(batch.where(FD.document(F.col("payload")).isNull()), batch_id)
 
