@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarpit.llm.tables import new_run, stored
-from tarpit.llm.text import slices
+from tarpit.llm.text import SLICE_BYTES, slices
 from tarpit.sources.tables import read_table
 
 ORDER = 4
@@ -46,6 +46,8 @@ _BITS = 12
 _EDGE = (1 << _BITS) - 1
 #: Distinct strings a counting task holds per language before it hands them on.
 _HELD = 2_000_000
+#: Bytes of text judged at once: each character takes a number for every language and order.
+_JUDGED_BYTES = SLICE_BYTES // 4
 
 
 @dataclass
@@ -183,7 +185,7 @@ def _bounds(rows: DataFrame, models: Models) -> np.ndarray:
     """
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch, "text")):
+        for part in (part for batch in batches for part in slices(batch, "text", size=_JUDGED_BYTES)):
             strings, first = _strings(part.column("text"))
             right = np.array(_judge(part.column("text"), models)[0].to_pylist()) == np.array(part.column("lang").to_pylist())
             sums = np.zeros((len(strings) + 1, len(models.languages)))
@@ -298,7 +300,7 @@ def predict(docs: DataFrame, models: Models, text_col: str = "text") -> DataFram
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "row", text_col):
+            for part in slices(batch, "row", text_col, _JUDGED_BYTES):
                 found = _judge(part.column("row").field(text_col), models)
                 yield pa.RecordBatch.from_arrays([part.column("row"), *found], names=result.names)
 

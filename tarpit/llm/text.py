@@ -87,6 +87,17 @@ class Words:
 
 def words_of(texts: pa.Array) -> Words:
     """Hashes of all words of a string array; null and empty texts have none."""
+    parts = [_words_of_slice(part.column(0)) for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text")]
+    if len(parts) == 1:
+        return parts[0]
+    before = np.cumsum([0, *(len(part.hashes) for part in parts)])
+    return Words(
+        np.concatenate([np.empty(0, dtype=np.uint64), *(part.hashes for part in parts)]),
+        np.concatenate([np.zeros(1, dtype=np.int64), *(part.first[1:] + n for part, n in zip(parts, before))]),
+    )
+
+
+def _words_of_slice(texts: pa.Array) -> Words:
     texts = texts.cast(pa.large_string())
     _, ends_buffer, data_buffer = texts.buffers()
     bounds = np.frombuffer(ends_buffer, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, dtype=np.int64)

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,6 +19,7 @@ from tarpit.llm.line_runs import drop_repeated_lines, new_lines_only
 from tarpit.llm.mixture import mix
 from tarpit.llm.near_text import near_duplicates, one_of_each_group, prefix_length
 from tarpit.llm.substrings import drop_repeated_passages
+from tarpit.llm.text import words_of
 
 SCHEMA = "doc_id long, text string, source string, key string, row int"
 
@@ -94,6 +96,21 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= 5 else {tuple(words)} - {()}
 
 
+def test_many_texts_are_hashed_in_little_memory():
+    text = "characters everywhere, " * 400
+    texts = pa.array([text, None, ""] * 1700)
+    alone = words_of(pa.array([text])).hashes
+    tracemalloc.start()
+    try:
+        words = words_of(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 8 * texts.nbytes
+    assert (words.hashes == np.tile(alone, 1700)).all()
+    assert np.diff(words.first).tolist() == [800, 0, 0] * 1700
+
+
 def test_near_duplicates_match_brute_force(docs, documents, nothing):
     sets = [shingles(d[1]) for d in documents]
     want = Counter(
